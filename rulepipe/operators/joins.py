@@ -120,7 +120,7 @@ def join_step(left: DataFrame, right: DataFrame, spec: JoinSpec, params: Mapping
     if condition:
         cond = F.expr(condition) if cond is None else cond & F.expr(condition)
     joined = L.join(R, cond, "inner" if how == "cross" else how)
-    if how in ("left_semi", "left_anti"):
+    if how in ("left_semi", "left_anti") or not same_names:
         return joined
 
     merged = {}
