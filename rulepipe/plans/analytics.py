@@ -4,8 +4,10 @@ Each function takes DataFrames and returns a lazy DataFrame. Scalars such as the
 stamp are computed first and applied as literals so the scan is pruned; everything else is
 declarative DataFrame work. Skew is expected: one group parent holds a large share of all rows,
 so grouped sums rely on map-side partial aggregation, top-k lists use a window group limit that
-is applied before the shuffle, and lookups against small reference data use a size-checked
-broadcast instead of a shuffle of the large side.
+is applied before the shuffle, and lookups are joined without hints: the planner broadcasts a
+side only when its size estimate is under `spark.sql.autoBroadcastJoinThreshold`, and adaptive
+execution re-plans from the real shuffle sizes, so the large side is not shuffled for a small
+lookup while a lookup that turns out large still gets a shuffle join.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from rulepipe.functions.risk import (
     valid_pd,
     version_instant,
 )
-from rulepipe.operators.sizing import checked_broadcast
 from rulepipe.operators.snapshots import (
     distinct_rows,
     greatest_version,
@@ -107,16 +108,16 @@ def borrower_links(borrowers: DataFrame) -> DataFrame:
     return joined.select(F.col("borrower_id").alias("id"), link.alias("link"))
 
 
-def ultimate_parents(borrowers: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def ultimate_parents(borrowers: DataFrame) -> DataFrame:
     """(borrower_id, ultimate_parent_id) by following parent links to the top of each group.
 
     Pointer doubling: every round each borrower jumps to its ancestor's ancestor and keeps the
     smallest id passed, so a chain of depth d resolves in about log2(d) joins. A group that ends
     in a cycle resolves to the smallest id on the cycle once the jump length covers every
-    borrower. Lineage is cut with reliable checkpoints in the session's checkpoint folder.
+    borrower. Each round's state is a reliable checkpoint in the session's checkpoint folder, so
+    lineage stays one round long and a lost executor only repeats the current round.
     """
-    spark = borrowers.sparkSession
-    shared_root(spark)
+    shared_root(borrowers.sparkSession)
     links = borrower_links(borrowers)
     state = links.select(
         "id",
@@ -124,40 +125,44 @@ def ultimate_parents(borrowers: DataFrame, checkpoint_every: int = 4) -> DataFra
         F.coalesce("link", "id").alias("anc"),
         F.least(F.col("id"), F.coalesce("link", "id")).alias("mn"),
     ).checkpoint()
-    n = state.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
-    for i in range(rounds):
-        t = state.select(
+    rounds = max(1, math.ceil(math.log2(max(state.count(), 2)))) + 1
+
+    def lookup(df: DataFrame) -> DataFrame:
+        return df.select(
             F.col("id").alias("t_id"), F.col("is_root").alias("t_root"), F.col("anc").alias("t_anc"), F.col("mn").alias("t_mn")
         )
-        joined = state.join(t, F.col("anc") == F.col("t_id"))
-        if joined.where(~F.col("t_root")).limit(1).count() == 0:
-            break
-        state = joined.select("id", "is_root", F.col("t_anc").alias("anc"), F.least("mn", "t_mn").alias("mn"))
-        if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
-    t = state.select(F.col("id").alias("t_id"), F.col("is_root").alias("t_root"), F.col("mn").alias("t_mn"))
-    final = state.join(t, F.col("anc") == F.col("t_id"))
+
+    for _ in range(rounds):
+        joined = state.join(lookup(state), F.col("anc") == F.col("t_id"))
+        if joined.where(~F.col("t_root")).isEmpty():
+            return joined.select(F.col("id").alias("borrower_id"), F.col("anc").alias("ultimate_parent_id"))
+        state = joined.select("id", "is_root", F.col("t_anc").alias("anc"), F.least("mn", "t_mn").alias("mn")).checkpoint()
+    final = state.join(lookup(state), F.col("anc") == F.col("t_id"))
     return final.select(
         F.col("id").alias("borrower_id"), F.when(F.col("t_root"), F.col("anc")).otherwise(F.col("t_mn")).alias("ultimate_parent_id")
     )
 
 
 def borrower_group_exposure(exposures: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """Latest-load drawn exposure per ultimate group parent."""
-    rows = (
-        distinct_rows(latest_snapshot(exposures), EXPOSURE_IDENTITY)
-        .where(F.col("borrower_id").isNotNull())
-        .select("facility_id", "borrower_id", "exposure_amount")
+    """Latest-load drawn exposure per ultimate group parent.
+
+    Exposures are first reduced to one row per (borrower, facility) and then per borrower, both
+    with map-side partial aggregation, so the hot group parent is pre-aggregated before any
+    shuffle by borrower; only one row per borrower meets the parent map.
+    """
+    rows = latest_snapshot(exposures).where(F.col("borrower_id").isNotNull())
+    per_facility = rows.groupBy("borrower_id", "facility_id").agg(F.first("exposure_amount").alias("amount"))
+    per_borrower = per_facility.groupBy("borrower_id").agg(
+        F.count(F.lit(1)).alias("facilities"), F.sum("amount").alias("drawn")
     )
-    parents = checked_broadcast(ultimate_parents(borrowers))
-    joined = rows.join(parents, "borrower_id", "left").withColumn(
+    parents = ultimate_parents(borrowers)
+    joined = per_borrower.join(parents, "borrower_id", "left").withColumn(
         "ultimate_parent_id", F.coalesce("ultimate_parent_id", "borrower_id")
     )
     return joined.groupBy("ultimate_parent_id").agg(
-        F.countDistinct("borrower_id").alias("borrowers"),
-        F.countDistinct("facility_id").alias("facilities"),
-        F.sum("exposure_amount").alias("drawn"),
+        F.count(F.lit(1)).alias("borrowers"),
+        F.sum("facilities").alias("facilities"),
+        F.sum("drawn").alias("drawn"),
     )
 
 
@@ -250,7 +255,7 @@ def fixings(fx_rates: DataFrame) -> DataFrame:
 
 def stressed_rows(rows: DataFrame, factors: DataFrame, scenario_set_id: int) -> DataFrame:
     """Add ead, stressed_pd, stressed_lgd and stressed_el under one scenario set."""
-    lookup = checked_broadcast(scenario_lookup(factors, scenario_set_id).withColumnRenamed("sector_code", "__sector"))
+    lookup = scenario_lookup(factors, scenario_set_id).withColumnRenamed("sector_code", "__sector")
     j = rows.join(lookup, clean_code("sector_code") == F.col("__sector"), "left")
     mult = F.coalesce(F.col("mult"), F.lit(1.0))
     addon = F.coalesce(F.col("addon"), F.lit(0.0))
@@ -271,7 +276,7 @@ def stressed_loss_by_facility(
     """Exposure at default and stressed expected loss (also in USD) of one model's latest active load."""
     rows = model_latest(exposures, [model]).where(is_active())
     s = stressed_rows(rows, factors, scenario_set_id)
-    fx = checked_broadcast(fixings(fx_rates).toDF("__ccy", "__date", "usd_rate"))
+    fx = fixings(fx_rates).toDF("__ccy", "__date", "usd_rate")
     j = s.join(fx, (F.upper(F.col("currency")) == F.col("__ccy")) & (F.col("as_of_date") == F.col("__date")), "left")
     return j.select(
         "facility_id",
@@ -308,29 +313,59 @@ def borrower_concentration(exposures: DataFrame, k: int = 20) -> DataFrame:
     totals = per.groupBy("model").agg(F.sum("drawn").alias("__total"))
     order = Window.partitionBy("model").orderBy(F.col("drawn").desc(), F.col("borrower_id").asc())
     top = per.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    j = top.join(F.broadcast(totals), "model")
+    j = top.join(totals, "model")
     return j.select(
         "model", "rank", "borrower_id", "drawn", (F.col("drawn").cast("double") / F.col("__total").cast("double")).alias("share")
     )
 
 
-def asof_rates(keys: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """For each distinct (__ccy, __date) key: the latest fixing on or before the date.
+def fixing_calendar(fx_rates: DataFrame, through: object) -> DataFrame:
+    """(__ccy, __date, rate_date, usd_rate): for every currency and every calendar day from its first
+    fixing to `through`, the latest fixing on or before that day.
 
-    The as-of match runs on the distinct keys only, which are few (currencies x load dates), so
-    the range condition never meets the large table.
+    The table grows with currencies times days covered, never with the exposures, so joining it
+    is an equi-join against a small side: the large side is not shuffled and no currency or load
+    date, however hot, lands in one task. The fill-forward window runs over one currency's
+    calendar, which is small.
     """
     fx = fixings(fx_rates)
-    cand = keys.join(fx, (F.col("__ccy") == F.col("currency")) & (F.col("rate_date") <= F.col("__date")))
-    best = cand.groupBy("__ccy", "__date").agg(F.max_by(F.struct("rate_date", "usd_rate"), F.col("rate_date")).alias("b"))
-    return best.select("__ccy", "__date", F.col("b.rate_date").alias("rate_date"), F.col("b.usd_rate").alias("usd_rate"))
+    bounds = fx.groupBy("currency").agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))
+    end = F.greatest(F.col("hi"), F.lit(through).cast("date")) if through is not None else F.col("hi")
+    days = bounds.select(
+        F.col("currency").alias("__ccy"), F.explode(F.sequence(F.col("lo"), end)).alias("__date")
+    )
+    marked = days.join(
+        fx.select(F.col("currency").alias("__ccy"), F.col("rate_date").alias("__date"), "rate_date", "usd_rate"),
+        ["__ccy", "__date"],
+        "left",
+    )
+    w = Window.partitionBy("__ccy").orderBy("__date").rowsBetween(Window.unboundedPreceding, 0)
+    return marked.select(
+        "__ccy",
+        "__date",
+        F.last("rate_date", ignorenulls=True).over(w).alias("rate_date"),
+        F.last("usd_rate", ignorenulls=True).over(w).alias("usd_rate"),
+    )
+
+
+def calendar_rows(fx_rates: DataFrame, through: object) -> int:
+    """Exact row count of `fixing_calendar`, from one small aggregate over the fixings."""
+    hi = F.greatest(F.max("rate_date"), F.lit(through).cast("date")) if through is not None else F.max("rate_date")
+    days = fixings(fx_rates).groupBy("currency").agg((F.datediff(hi, F.min("rate_date")) + 1).alias("n"))
+    return days.agg(F.sum("n")).first()[0] or 0
+
+
+#: Largest fixing calendar that is broadcast to every task (rows of about 40 bytes).
+MAX_CALENDAR_ROWS = 2_000_000
 
 
 def fx_asof_conversion(exposures: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each exposure in USD at the latest fixing on or before its business date."""
+    last_day = exposures.agg(F.max("as_of_date")).first()[0]
+    rates = fixing_calendar(fx_rates, last_day)
+    if calendar_rows(fx_rates, last_day) <= MAX_CALENDAR_ROWS:
+        rates = F.broadcast(rates)
     e = exposures.withColumn("__ccy", clean_code("currency")).withColumn("__date", F.col("as_of_date"))
-    keys = e.select("__ccy", "__date").where(F.col("__ccy").isNotNull()).distinct()
-    rates = checked_broadcast(asof_rates(keys, fx_rates))
     j = e.join(rates, ["__ccy", "__date"], "left")
     return j.select(
         "facility_id",
@@ -350,9 +385,7 @@ def collateral_coverage(exposures: DataFrame, collateral: DataFrame, fx_rates: D
     rows = distinct_rows(_at_version(exposures, v), EXPOSURE_IDENTITY)
     d = rows.agg(F.max("as_of_date")).first()[0]
     fx = fixings(fx_rates).where(F.col("rate_date") <= F.lit(d))
-    rates = checked_broadcast(
-        fx.groupBy("currency").agg(F.max_by("usd_rate", "rate_date").alias("rate")).withColumnRenamed("currency", "__ccy")
-    )
+    rates = fx.groupBy("currency").agg(F.max_by("usd_rate", "rate_date").alias("rate")).withColumnRenamed("currency", "__ccy")
     drawn = (
         rows.join(rates, clean_code("currency") == F.col("__ccy"), "left")
         .groupBy("facility_id")
