@@ -167,3 +167,36 @@ def select_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SELECT_COLUMNS_SQL = "SELECT facility_id, version_key, pd FROM exposures"
+
+
+#: Columns of a database extract table that exposures are aligned to before an append.
+EXTRACT_TABLE_COLUMNS = ("facility_id", "currency", "exposure_amount", "note")
+
+
+def align_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return C.align_columns(table(spark, folder, "exposures"), EXTRACT_TABLE_COLUMNS).df
+
+
+ALIGN_COLUMNS_SQL = "SELECT facility_id, currency, exposure_amount FROM exposures"
+
+
+def pivot_max(spark: SparkSession, folder: str) -> DataFrame:
+    from rulepipe.operators.reshape import pivot_max as pivot
+
+    return pivot(
+        table(spark, folder, "scenario_factors"),
+        ["scenario_set_id", "scenario_id", "sector_code", "horizon_year"],
+        "variable",
+        "value",
+        ["carbon_price", "demand_shock", "lgd_addon", "pd_multiplier"],
+    )
+
+
+PIVOT_MAX_SQL = """
+SELECT scenario_set_id, scenario_id, sector_code, horizon_year,
+       max(value) FILTER (WHERE variable = 'carbon_price') AS carbon_price,
+       max(value) FILTER (WHERE variable = 'demand_shock') AS demand_shock,
+       max(value) FILTER (WHERE variable = 'lgd_addon') AS lgd_addon,
+       max(value) FILTER (WHERE variable = 'pd_multiplier') AS pd_multiplier
+FROM scenario_factors GROUP BY scenario_set_id, scenario_id, sector_code, horizon_year
+"""

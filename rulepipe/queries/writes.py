@@ -121,6 +121,15 @@ FROM e JOIN mv ON e.m = mv.m AND e.version_key = mv.v WHERE is_active IN ('Y', '
 """
 
 
+def write_csv_extract(spark: SparkSession, folder: str) -> DataFrame:
+    path = run_folder(spark, "collateral_extract")
+    write_single_csv(table(spark, folder, "collateral"), path)
+    return spark.read.option("header", True).schema(table(spark, folder, "collateral").schema).csv(path)
+
+
+WRITE_CSV_EXTRACT_SQL = "SELECT * FROM collateral"
+
+
 def sector_totals(df: DataFrame) -> DataFrame:
     """Rows and drawn exposure per cleaned sector code."""
     return df.groupBy(clean_code("sector_code").alias("sector_code")).agg(
