@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepipe.operators.columns import col
@@ -85,23 +85,20 @@ def two_latest_versions(df: DataFrame, version_col: str = VERSION) -> tuple[str
 def latest_row_per_key(df: DataFrame, keys: Sequence[str], version_col: str = VERSION) -> DataFrame:
     """Each key's row from its own greatest non-null version (keys absent if all versions NULL).
 
-    One shuffle by key with map-side partial aggregation (`max_by` over a struct of the row);
-    assumes rows equal in key and version are copies, as snapshot loads are.
+    A row number per key, newest version first, limited to 1: Spark applies the limit inside each
+    map partition before the shuffle (window group limit), so at most one row per key and input
+    partition is shuffled. Assumes rows equal in key and version are copies, as snapshot loads are.
     """
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[col(c) for c in others])
-    agg = (
-        df.where(col(version_col).isNotNull())
-        .groupBy(*[col(k) for k in keys])
-        .agg(F.max_by(row, col(version_col)).alias("__row"))
-    )
-    return agg.select(*[col(c) if c in keys else F.col(f"__row.`{c}`").alias(c) for c in df.columns])
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(version_col).desc())
+    ranked = df.where(col(version_col).isNotNull()).withColumn("__rn", F.row_number().over(w))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
 
 
-def distinct_rows(df: DataFrame, identical_on: Sequence[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once, NULL equal to NULL, text compared exactly.
 
-    When the table guarantees that rows equal on `identical_on` are copies, de-duplicating on
-    those columns gives the same rows while hashing and comparing far less.
+    Grouping on every column keeps the aggregation hash-based with a map-side partial step,
+    which is cheaper than de-duplicating on a key subset (that keeps the other columns with
+    `first`, which falls back to sort-based aggregation for text).
     """
-    return df.dropDuplicates(list(identical_on)) if identical_on else df.dropDuplicates()
+    return df.dropDuplicates()

@@ -37,10 +37,6 @@ from rulepipe.operators.snapshots import (
 )
 from rulepipe.storage import shared_root
 
-#: Rows equal on these columns of `exposures` are copies of one another.
-EXPOSURE_IDENTITY = ("facility_id", "as_of_date")
-
-
 def _at_version(df: DataFrame, version: str | None) -> DataFrame:
     return df.where(F.col("version_key") == F.lit(version)) if version is not None else df.where(F.lit(False))
 
@@ -168,7 +164,7 @@ def borrower_group_exposure(exposures: DataFrame, borrowers: DataFrame) -> DataF
 
 def borrower_rating_history(borrowers: DataFrame) -> DataFrame:
     """Rating validity ranges per borrower, one per run of unchanged rating across deliveries."""
-    d = distinct_rows(borrowers.select("borrower_id", "version_key", "rating"), ["borrower_id", "version_key"])
+    d = distinct_rows(borrowers.select("borrower_id", "version_key", "rating"))
     w = Window.partitionBy("borrower_id").orderBy("version_key")
     starts = d.withColumn("__prev", F.lag("rating").over(w)).withColumn("__n", F.row_number().over(w)).where(
         (F.col("__n") == 1) | ~F.col("rating").eqNullSafe(F.col("__prev"))
@@ -201,8 +197,15 @@ def exposure_month_over_month(exposures: DataFrame) -> DataFrame:
     )
 
 
+#: Rows of `exposures` equal on these columns are copies, so counting them counts distinct rows.
+EXPOSURE_IDENTITY = ("facility_id", "as_of_date")
+
+
 def data_quality_profile(exposures: DataFrame, identical_on: Sequence[str] = EXPOSURE_IDENTITY) -> DataFrame:
-    """Per load: rows, distinct rows, missing borrowers, invalid pd, negative amounts, odd model names, late rows."""
+    """Per load: rows, distinct rows, missing borrowers, invalid pd, negative amounts, odd model names, late rows.
+
+    Distinct rows are counted on `identical_on`, the columns that determine a snapshot row.
+    """
     late = F.col("loaded_at") > version_instant() + F.expr("INTERVAL 24 HOURS")
     agg = exposures.groupBy("version_key").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -380,25 +383,31 @@ def fx_asof_conversion(exposures: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 
 def collateral_coverage(exposures: DataFrame, collateral: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Drawn exposure against haircut collateral value, both in USD, per facility of the latest load."""
+    """Drawn exposure against haircut collateral value, both in USD, per facility of the latest load.
+
+    Amounts are converted first (the per-currency rate table is broadcast by the planner), so the
+    de-duplication and the sums aggregate numbers only, with hash aggregation and map-side
+    partial steps.
+    """
     v = greatest_version(exposures)
-    rows = distinct_rows(_at_version(exposures, v), EXPOSURE_IDENTITY)
+    rows = _at_version(exposures, v)
     d = rows.agg(F.max("as_of_date")).first()[0]
     fx = fixings(fx_rates).where(F.col("rate_date") <= F.lit(d))
     rates = fx.groupBy("currency").agg(F.max_by("usd_rate", "rate_date").alias("rate")).withColumnRenamed("currency", "__ccy")
     drawn = (
         rows.join(rates, clean_code("currency") == F.col("__ccy"), "left")
+        .select("facility_id", "as_of_date", (F.col("exposure_amount") * F.col("rate")).alias("usd"))
+        .dropDuplicates()
         .groupBy("facility_id")
-        .agg(F.sum(F.col("exposure_amount") * F.col("rate")).alias("drawn_usd"))
+        .agg(F.sum("usd").alias("drawn_usd"))
     )
+    value = F.col("market_value") * (1 - F.coalesce(F.col("haircut"), F.lit(0.0))) * F.col("rate")
     coll = (
-        collateral.dropDuplicates(["collateral_id"])
-        .join(rates, clean_code("currency") == F.col("__ccy"), "left")
+        collateral.join(rates, clean_code("currency") == F.col("__ccy"), "left")
+        .select("collateral_id", "facility_id", value.alias("usd"))
+        .dropDuplicates()
         .groupBy("facility_id")
-        .agg(
-            F.sum(F.col("market_value") * (1 - F.coalesce(F.col("haircut"), F.lit(0.0))) * F.col("rate")).alias("cv"),
-            F.count(F.lit(1)).alias("items"),
-        )
+        .agg(F.sum("usd").alias("cv"), F.count(F.lit(1)).alias("items"))
     )
     j = drawn.join(coll, "facility_id", "left")
     cusd = F.when(F.col("items").isNull(), F.lit(0.0)).otherwise(F.col("cv"))

@@ -109,7 +109,7 @@ def distinct_borrowers_approx(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_exposure_rows(spark: SparkSession, folder: str) -> DataFrame:
     from rulepipe.operators.snapshots import distinct_rows
 
-    return distinct_rows(table(spark, folder, "exposures"), A.EXPOSURE_IDENTITY)
+    return distinct_rows(table(spark, folder, "exposures"))
 
 
 DISTINCT_EXPOSURE_ROWS_SQL = "SELECT DISTINCT * FROM exposures"
