@@ -458,3 +458,77 @@ def snapshot_change_report(exposures: DataFrame) -> DataFrame:
         F.when(in_old, F.col("old_exposure")).alias("old_exposure"),
         F.when(in_new, F.col("new_exposure")).alias("new_exposure"),
     )
+
+
+def scenario_definitions(factors: DataFrame, horizon: int = 2030) -> list[tuple[int, str]]:
+    """The (scenario set, scenario) pairs with current factors at a horizon.
+
+    Read from the scenario table, which holds one row per set, scenario, model, sector, horizon
+    and variable: its size does not grow with the portfolio, so the pairs are few.
+    """
+    rows = (
+        factors.where((F.col("horizon_year") == horizon) & F.col("valid_to").isNull())
+        .select("scenario_set_id", "scenario_id")
+        .distinct()
+        .orderBy("scenario_set_id", "scenario_id")
+        .collect()
+    )
+    return [(r[0], r[1]) for r in rows]
+
+
+def scenario_loss_by_sector(exposures: DataFrame, factors: DataFrame, model: str, horizon: int = 2030) -> DataFrame:
+    """Stressed expected loss of one model's latest active load under every scenario, per sector.
+
+    Each row is paired with every scenario definition by exploding a short literal list (no join
+    that could multiply rows beyond the scenarios), looked up against the per-scenario sector
+    factors, and summed with map-side partial aggregation.
+    """
+    pairs = scenario_definitions(factors, horizon)
+    rows = model_latest(exposures, [model]).where(is_active())
+    scen = F.array(*[F.struct(F.lit(s).alias("set"), F.lit(c).alias("scenario")) for s, c in pairs]) if pairs else None
+    if scen is None:
+        rows = rows.where(F.lit(False)).withColumn("__s", F.struct(F.lit(None).cast("int").alias("set"), F.lit(None).cast("string").alias("scenario")))
+    else:
+        rows = rows.withColumn("__s", F.explode(scen))
+    f = factors.where((F.col("horizon_year") == horizon) & F.col("valid_to").isNull())
+    lookup = f.groupBy(
+        F.col("scenario_set_id").alias("__set"), F.col("scenario_id").alias("__scenario"), F.col("sector_code").alias("__sector")
+    ).agg(
+        F.max(F.when(F.col("variable") == "pd_multiplier", F.col("value"))).alias("mult"),
+        F.max(F.when(F.col("variable") == "lgd_addon", F.col("value"))).alias("addon"),
+    )
+    keyed = rows.select(
+        F.col("__s.set").alias("scenario_set_id"),
+        F.col("__s.scenario").alias("scenario_id"),
+        clean_code("sector_code").alias("sector_code"),
+        "facility_id",
+        exposure_at_default().alias("ead"),
+        "pd",
+        "lgd",
+    )
+    cond = (
+        (F.col("scenario_set_id") == F.col("__set"))
+        & (F.col("scenario_id") == F.col("__scenario"))
+        & (F.col("sector_code") == F.col("__sector"))
+    )
+    j = keyed.join(lookup, cond, "left")
+    spd = F.when(valid_pd().isNotNull(), F.least(F.lit(1.0), F.col("pd") * F.coalesce(F.col("mult"), F.lit(1.0))))
+    slgd = F.least(F.lit(1.0), F.coalesce(F.col("lgd"), F.lit(DEFAULT_LGD)) + F.coalesce(F.col("addon"), F.lit(0.0)))
+    return j.groupBy("scenario_set_id", "scenario_id", "sector_code").agg(
+        F.countDistinct("facility_id").alias("facilities"),
+        F.sum("ead").alias("ead_total"),
+        F.sum(F.col("ead") * spd * slgd).alias("el_total"),
+    )
+
+
+def rating_migration_matrix(borrowers: DataFrame) -> DataFrame:
+    """Counts of moves between ratings from each borrower delivery to the borrower's next one."""
+    d = distinct_rows(borrowers.select("borrower_id", "version_key", "rating"))
+    w = Window.partitionBy("borrower_id").orderBy("version_key")
+    moves = d.select("borrower_id", F.col("rating").alias("to_rating"), F.lag("rating").over(w).alias("from_rating"),
+                     F.row_number().over(w).alias("__n"))
+    return (
+        moves.where(F.col("__n") > 1)
+        .groupBy("from_rating", "to_rating")
+        .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("borrower_id").alias("borrowers"))
+    )

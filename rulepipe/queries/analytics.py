@@ -250,3 +250,41 @@ SELECT coalesce(a.facility_id, b.facility_id) AS facility_id,
        a.exposure_amount AS old_exposure, b.exposure_amount AS new_exposure
 FROM a FULL OUTER JOIN b ON a.facility_id = b.facility_id
 """
+
+
+def scenario_loss_by_sector(spark: SparkSession, folder: str) -> DataFrame:
+    return A.scenario_loss_by_sector(table(spark, folder, "exposures"), table(spark, folder, "scenario_factors"), STRESS_MODEL)
+
+
+SCENARIO_LOSS_BY_SECTOR_SQL = """
+WITH p AS (SELECT * FROM exposures WHERE upper(trim(stress_test_model)) = 'POWER'),
+r AS (SELECT * FROM p WHERE version_key = (SELECT max(version_key) FROM p) AND is_active IN ('Y', 'y')),
+cur AS (SELECT * FROM scenario_factors WHERE horizon_year = 2030 AND valid_to IS NULL),
+sc AS (SELECT DISTINCT scenario_set_id, scenario_id FROM cur),
+f AS (SELECT scenario_set_id, scenario_id, sector_code, max(CASE WHEN variable = 'pd_multiplier' THEN value END) AS mult,
+             max(CASE WHEN variable = 'lgd_addon' THEN value END) AS addon
+      FROM cur GROUP BY 1, 2, 3),
+x AS (SELECT sc.scenario_set_id, sc.scenario_id, upper(trim(r.sector_code)) AS sector_code, r.facility_id,
+             coalesce(exposure_amount, 0) + 0.5 * coalesce(undrawn_amount, 0) AS ead,
+             CASE WHEN pd >= 0 AND pd <= 1 THEN least(1.0, pd * coalesce(f.mult, 1.0)) END AS spd,
+             least(1.0, coalesce(lgd, 0.45) + coalesce(f.addon, 0.0)) AS slgd
+      FROM r CROSS JOIN sc
+      LEFT JOIN f ON f.scenario_set_id = sc.scenario_set_id AND f.scenario_id = sc.scenario_id
+                 AND f.sector_code = upper(trim(r.sector_code)))
+SELECT scenario_set_id, scenario_id, sector_code, count(DISTINCT facility_id) AS facilities, sum(ead) AS ead_total,
+       sum(CAST(ead AS DOUBLE) * spd * slgd) AS el_total
+FROM x GROUP BY 1, 2, 3
+"""
+
+
+def rating_migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rating_migration_matrix(table(spark, folder, "borrowers"))
+
+
+RATING_MIGRATION_MATRIX_SQL = """
+WITH d AS (SELECT DISTINCT borrower_id, version_key, rating FROM borrowers),
+m AS (SELECT borrower_id, lag(rating) OVER w AS from_rating, rating AS to_rating, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY borrower_id ORDER BY version_key))
+SELECT from_rating, to_rating, count(*) AS transitions, count(DISTINCT borrower_id) AS borrowers
+FROM m WHERE n > 1 GROUP BY 1, 2
+"""
