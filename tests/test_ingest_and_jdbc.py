@@ -49,14 +49,12 @@ def test_jdbc_append_aligns_to_table_columns(spark):
     assert sorted(r[0] for r in read_jdbc_table(spark, conn, "tbl").collect()) == [0, 5]
 
 
-def test_overwrite_condition_guards_file_targets(spark, scratch):
+def test_partition_overwrite_replaces_only_written_partitions(spark, scratch):
     df = spark.createDataFrame([(1, "A"), (2, "B")], "v int, m string")
-    target = TargetSpec("hdfs", path=os.path.join(scratch, "t"), mode="overwrite", partition_cols=("m",),
-                        overwrite_condition="m = {m}")
-    with pytest.raises(ValueError):
-        write_target(df, target, {"m": "A"})
-    write_target(df.where("m = 'A'"), target, {"m": "A"})
-    assert spark.read.parquet(target.path).count() == 1
+    target = TargetSpec("hdfs", path=os.path.join(scratch, "t"), mode="overwrite", partition_cols=("m",))
+    write_target(df, target)
+    write_target(spark.createDataFrame([(9, "A")], "v int, m string"), target)
+    assert sorted(map(tuple, spark.read.parquet(target.path).select("v", "m").collect())) == [(2, "B"), (9, "A")]
 
 
 def test_pivot_null_value_gets_a_null_column(spark):
