@@ -6,8 +6,6 @@ either case. Kinds and modes are compared ignoring case.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 
 def split_names(text: str | None) -> tuple[str, ...]:
     """Split a comma-separated name list, trimming each entry and dropping empty ones."""
@@ -28,12 +26,3 @@ def norm_kind(value: str | None) -> str:
 def fold(name: str) -> str:
     """Case-folded column name, used for case-insensitive matching."""
     return name.strip().lower()
-
-
-def find_column(columns: Iterable[str], name: str) -> str | None:
-    """Return the column of `columns` whose name equals `name` ignoring case, else None."""
-    wanted = fold(name)
-    for c in columns:
-        if c.lower() == wanted:
-            return c
-    return None

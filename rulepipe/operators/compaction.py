@@ -10,7 +10,6 @@ overwrite, which leaves every other partition untouched. The staged copy is kept
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -198,7 +197,3 @@ def _cast_value(value: str, data_type: T.DataType):
 
         return dt.date.fromisoformat(value)
     return value
-
-
-def ideal_files(input_bytes: int, block_size: int) -> int:
-    return max(1, math.ceil(input_bytes / block_size))

@@ -1,8 +1,6 @@
 import os
 import uuid
 
-import pytest
-from pyspark.sql import functions as F
 
 from rulepipe.operators.reshape import pivot_max
 from rulepipe.plans.ingest import load_snapshot_file

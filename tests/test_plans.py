@@ -4,7 +4,6 @@ import importlib
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import data_dir
 from rulepipe.operators.snapshots import latest_version
