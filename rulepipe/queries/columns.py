@@ -45,6 +45,13 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return C.conform_schema(table(spark, folder, "exposures"), CONFORM_TARGET).df
 
 
+CONFORM_SCHEMA_SQL = """
+SELECT facility_id, as_of_date, CAST(exposure_amount AS DOUBLE) AS exposure_amount, TRY_CAST(pd AS DECIMAL(9,6)) AS pd,
+       rating, CAST(NULL AS VARCHAR) AS run_note
+FROM exposures
+"""
+
+
 def with_columns(spark: SparkSession, folder: str) -> DataFrame:
     recognised = (F.col("market_value") * (1 - F.coalesce(F.col("haircut"), F.lit(0.0)))).cast("double")
     return C.with_columns(

@@ -83,6 +83,13 @@ def insert_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table("tr_exposure")
 
 
+INSERT_TABLE_SQL = """
+SELECT facility_id, as_of_date, CAST(exposure_amount AS DOUBLE) AS exposure_amount, TRY_CAST(pd AS DECIMAL(9,6)) AS pd,
+       CAST(NULL AS VARCHAR) AS model, version_key
+FROM exposures
+"""
+
+
 def csv_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "power_extract")
     rows = model_latest(table(spark, folder, "exposures"), ["Power"]).where(is_active())
