@@ -36,10 +36,29 @@ def insert_table(df: DataFrame, table: str, mode: str = "append", on_error: str
     return conformed
 
 
-def save_table(df: DataFrame, table: str, mode: str = "errorifexists", partition_by: Sequence[str] = (),
-               file_format: str = "parquet") -> None:
-    """Create a catalog table from df (or write to it with the given save mode)."""
+def save_table(
+    df: DataFrame,
+    table: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    bucket_by: Sequence[str] = (),
+    num_buckets: int = 0,
+    path: str | None = None,
+) -> None:
+    """Create a catalog table from df (or write to it with the given save mode).
+
+    With `bucket_by` the rows are hashed into `num_buckets` files per partition on those
+    columns; later joins and aggregations of two tables bucketed alike on the join keys read
+    without a shuffle. `path` makes the table external, stored at that location.
+    """
     w = df.write.mode(mode).format(file_format)
+    if path:
+        w = w.option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if bucket_by:
+        if num_buckets <= 0:
+            raise ValueError("bucketing needs a positive number of buckets")
+        w = w.bucketBy(num_buckets, *bucket_by).sortBy(*bucket_by)
     w.saveAsTable(table)

@@ -63,3 +63,16 @@ def test_single_csv_extract_replaces_previous(spark, scratch):
 def test_missing_csv_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         read_csv_inferred(spark, os.path.join(scratch, "nope.csv"))
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, scratch):
+    from rulepipe.sinks.catalog import save_table
+
+    for name in ("bucket_a", "bucket_b"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        df = spark.range(1000).selectExpr("id AS k", f"id * 2 AS v_{name}")
+        save_table(df, name, "overwrite", bucket_by=["k"], num_buckets=4, path=os.path.join(scratch, name))
+    joined = spark.table("bucket_a").join(spark.table("bucket_b"), "k")
+    text = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in text
+    assert joined.count() == 1000
