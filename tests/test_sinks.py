@@ -72,7 +72,12 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch):
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         df = spark.range(1000).selectExpr("id AS k", f"id * 2 AS v_{name}")
         save_table(df, name, "overwrite", bucket_by=["k"], num_buckets=4, path=os.path.join(scratch, name))
-    joined = spark.table("bucket_a").join(spark.table("bucket_b"), "k")
-    text = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in text
-    assert joined.count() == 1000
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table("bucket_a").join(spark.table("bucket_b"), "k")
+        text = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "Exchange" not in text
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
