@@ -12,6 +12,7 @@ from rulepipe.operators.columns import Conformed, conform_schema
 
 log = logging.getLogger(__name__)
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_HIVE_DYNAMIC = {"hive.exec.dynamic.partition": "true", "hive.exec.dynamic.partition.mode": "nonstrict"}
 _lock = threading.Lock()
 
 
@@ -19,20 +20,27 @@ def insert_table(df: DataFrame, table: str, mode: str = "append", on_error: str
     """Conform df to an existing catalog table, then append or overwrite by position.
 
     Overwrite replaces only the partitions present in the input. `insertInto` ignores the
-    per-write option, so the session setting is switched to dynamic for the write and restored.
+    per-write option, so the session setting is switched to dynamic for the write and restored;
+    Hive-format tables also get non-strict dynamic partitioning for the write.
     Returns what conforming reported (missing and dropped columns).
     """
     spark = df.sparkSession
     target = spark.table(table).schema
     conformed = conform_schema(df, target, on_error)
     overwrite = (mode or "append").strip().lower() == "overwrite"
+    settings = {_OVERWRITE_MODE: "dynamic", **_HIVE_DYNAMIC}
     with _lock:
-        previous = spark.conf.get(_OVERWRITE_MODE, "static")
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        previous = {k: spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         try:
             conformed.df.write.insertInto(table, overwrite=overwrite)
         finally:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+            for k, v in previous.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
     return conformed
 
 
