@@ -476,20 +476,21 @@ def scenario_definitions(factors: DataFrame, horizon: int = 2030) -> list[tuple[
     return [(r[0], r[1]) for r in rows]
 
 
-def scenario_loss_by_sector(exposures: DataFrame, factors: DataFrame, model: str, horizon: int = 2030) -> DataFrame:
-    """Stressed expected loss of one model's latest active load under every scenario, per sector.
+def stressed_under_scenarios(exposures: DataFrame, factors: DataFrame, model: str, horizon: int = 2030) -> DataFrame:
+    """One row per active latest-load row of a model and per scenario definition, stressed.
 
-    Each row is paired with every scenario definition by exploding a short literal list (no join
-    that could multiply rows beyond the scenarios), looked up against the per-scenario sector
-    factors, and summed with map-side partial aggregation.
+    Each row is paired with every scenario definition by exploding a short literal list (the
+    definitions come from the fixed-size scenario table, so the multiplier is bounded), then
+    looked up against the per-scenario sector factors, which the planner broadcasts.
     """
     pairs = scenario_definitions(factors, horizon)
     rows = model_latest(exposures, [model]).where(is_active())
-    scen = F.array(*[F.struct(F.lit(s).alias("set"), F.lit(c).alias("scenario")) for s, c in pairs]) if pairs else None
-    if scen is None:
-        rows = rows.where(F.lit(False)).withColumn("__s", F.struct(F.lit(None).cast("int").alias("set"), F.lit(None).cast("string").alias("scenario")))
-    else:
+    if pairs:
+        scen = F.array(*[F.struct(F.lit(s).alias("set"), F.lit(c).alias("scenario")) for s, c in pairs])
         rows = rows.withColumn("__s", F.explode(scen))
+    else:
+        empty = F.struct(F.lit(None).cast("int").alias("set"), F.lit(None).cast("string").alias("scenario"))
+        rows = rows.where(F.lit(False)).withColumn("__s", empty)
     f = factors.where((F.col("horizon_year") == horizon) & F.col("valid_to").isNull())
     lookup = f.groupBy(
         F.col("scenario_set_id").alias("__set"), F.col("scenario_id").alias("__scenario"), F.col("sector_code").alias("__sector")
@@ -500,8 +501,10 @@ def scenario_loss_by_sector(exposures: DataFrame, factors: DataFrame, model: str
     keyed = rows.select(
         F.col("__s.set").alias("scenario_set_id"),
         F.col("__s.scenario").alias("scenario_id"),
-        clean_code("sector_code").alias("sector_code"),
         "facility_id",
+        "version_key",
+        F.col("sector_code").alias("__raw_sector"),
+        clean_code("sector_code").alias("sector_code"),
         exposure_at_default().alias("ead"),
         "pd",
         "lgd",
@@ -514,13 +517,28 @@ def scenario_loss_by_sector(exposures: DataFrame, factors: DataFrame, model: str
     j = keyed.join(lookup, cond, "left")
     spd = F.when(valid_pd().isNotNull(), F.least(F.lit(1.0), F.col("pd") * F.coalesce(F.col("mult"), F.lit(1.0))))
     slgd = F.least(F.lit(1.0), F.coalesce(F.col("lgd"), F.lit(DEFAULT_LGD)) + F.coalesce(F.col("addon"), F.lit(0.0)))
-    return j.groupBy("scenario_set_id", "scenario_id", "sector_code").agg(
+    return j.select(
+        "scenario_set_id", "scenario_id", "facility_id", "version_key", "sector_code", "ead",
+        spd.alias("stressed_pd"), slgd.alias("stressed_lgd"), (F.col("ead") * spd * slgd).alias("stressed_el"),
+    )
+
+
+def scenario_loss_by_sector(exposures: DataFrame, factors: DataFrame, model: str, horizon: int = 2030) -> DataFrame:
+    """Stressed expected loss of one model's latest active load under every scenario, per sector
+    (sums with map-side partial aggregation)."""
+    rows = stressed_under_scenarios(exposures, factors, model, horizon)
+    return rows.groupBy("scenario_set_id", "scenario_id", "sector_code").agg(
         F.countDistinct("facility_id").alias("facilities"),
         F.sum("ead").alias("ead_total"),
-        F.sum(F.col("ead") * spd * slgd).alias("el_total"),
+        F.sum("stressed_el").alias("el_total"),
     )
 
 
+def facility_stress_by_scenario(exposures: DataFrame, factors: DataFrame, model: str, horizon: int = 2030) -> DataFrame:
+    """Stressed pd, lgd and expected loss per facility row and scenario, for drill-down."""
+    return stressed_under_scenarios(exposures, factors, model, horizon)
+
+
 def rating_migration_matrix(borrowers: DataFrame) -> DataFrame:
     """Counts of moves between ratings from each borrower delivery to the borrower's next one."""
     d = distinct_rows(borrowers.select("borrower_id", "version_key", "rating"))

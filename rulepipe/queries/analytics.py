@@ -277,6 +277,29 @@ FROM x GROUP BY 1, 2, 3
 """
 
 
+def facility_stress_by_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    return A.facility_stress_by_scenario(table(spark, folder, "exposures"), table(spark, folder, "scenario_factors"), STRESS_MODEL)
+
+
+FACILITY_STRESS_BY_SCENARIO_SQL = """
+WITH p AS (SELECT * FROM exposures WHERE upper(trim(stress_test_model)) = 'POWER'),
+r AS (SELECT * FROM p WHERE version_key = (SELECT max(version_key) FROM p) AND is_active IN ('Y', 'y')),
+cur AS (SELECT * FROM scenario_factors WHERE horizon_year = 2030 AND valid_to IS NULL),
+sc AS (SELECT DISTINCT scenario_set_id, scenario_id FROM cur),
+f AS (SELECT scenario_set_id, scenario_id, sector_code, max(CASE WHEN variable = 'pd_multiplier' THEN value END) AS mult,
+             max(CASE WHEN variable = 'lgd_addon' THEN value END) AS addon
+      FROM cur GROUP BY 1, 2, 3),
+x AS (SELECT sc.scenario_set_id, sc.scenario_id, r.facility_id, r.version_key, upper(trim(r.sector_code)) AS sector_code,
+             coalesce(exposure_amount, 0) + 0.5 * coalesce(undrawn_amount, 0) AS ead,
+             CASE WHEN pd >= 0 AND pd <= 1 THEN least(1.0, pd * coalesce(f.mult, 1.0)) END AS stressed_pd,
+             least(1.0, coalesce(lgd, 0.45) + coalesce(f.addon, 0.0)) AS stressed_lgd
+      FROM r CROSS JOIN sc
+      LEFT JOIN f ON f.scenario_set_id = sc.scenario_set_id AND f.scenario_id = sc.scenario_id
+                 AND f.sector_code = upper(trim(r.sector_code)))
+SELECT *, CAST(ead AS DOUBLE) * stressed_pd * stressed_lgd AS stressed_el FROM x
+"""
+
+
 def rating_migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return A.rating_migration_matrix(table(spark, folder, "borrowers"))
 
