@@ -39,6 +39,16 @@ def valid_pd(c: str = "pd") -> Column:
     return F.when((F.col(c) >= 0) & (F.col(c) <= 1), F.col(c))
 
 
+def stressed_pd(multiplier: Column, c: str = "pd") -> Column:
+    """least(1, pd x multiplier) for a valid pd (a missing multiplier counts as 1), else NULL."""
+    return F.when(valid_pd(c).isNotNull(), F.least(F.lit(1.0), F.col(c) * F.coalesce(multiplier, F.lit(1.0))))
+
+
+def stressed_lgd(addon: Column, c: str = "lgd") -> Column:
+    """least(1, lgd + add-on), with the default LGD where none is given and a missing add-on as 0."""
+    return F.least(F.lit(1.0), F.coalesce(F.col(c), F.lit(DEFAULT_LGD)) + F.coalesce(addon, F.lit(0.0)))
+
+
 def version_instant(c: str = "version_key") -> Column:
     """The UTC instant that a `yyyyMMddHHmmssSSSSSS` stamp spells; NULL if it is not one."""
     s = F.col(c)

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepipe.functions.risk import (
-    DEFAULT_LGD,
     MODELS,
     clean_code,
     exposure_at_default,
     is_active,
     model_code,
-    valid_pd,
+    stressed_lgd,
+    stressed_pd,
     version_instant,
 )
 from rulepipe.operators.snapshots import (
@@ -37,6 +37,7 @@ from rulepipe.operators.snapshots import (
 )
 from rulepipe.storage import shared_root
 
+
 def _at_version(df: DataFrame, version: str | None) -> DataFrame:
     return df.where(F.col("version_key") == F.lit(version)) if version is not None else df.where(F.lit(False))
 
@@ -260,14 +261,10 @@ def stressed_rows(rows: DataFrame, factors: DataFrame, scenario_set_id: int) ->
     """Add ead, stressed_pd, stressed_lgd and stressed_el under one scenario set."""
     lookup = scenario_lookup(factors, scenario_set_id).withColumnRenamed("sector_code", "__sector")
     j = rows.join(lookup, clean_code("sector_code") == F.col("__sector"), "left")
-    mult = F.coalesce(F.col("mult"), F.lit(1.0))
-    addon = F.coalesce(F.col("addon"), F.lit(0.0))
-    spd = F.when(valid_pd().isNotNull(), F.least(F.lit(1.0), F.col("pd") * mult))
-    slgd = F.least(F.lit(1.0), F.coalesce(F.col("lgd"), F.lit(DEFAULT_LGD)) + addon)
     return (
         j.withColumn("ead", exposure_at_default())
-        .withColumn("stressed_pd", spd)
-        .withColumn("stressed_lgd", slgd)
+        .withColumn("stressed_pd", stressed_pd(F.col("mult")))
+        .withColumn("stressed_lgd", stressed_lgd(F.col("addon")))
         .withColumn("stressed_el", F.col("ead") * F.col("stressed_pd") * F.col("stressed_lgd"))
         .drop("__sector", "mult", "addon")
     )
@@ -503,7 +500,6 @@ def stressed_under_scenarios(exposures: DataFrame, factors: DataFrame, model: st
         F.col("__s.scenario").alias("scenario_id"),
         "facility_id",
         "version_key",
-        F.col("sector_code").alias("__raw_sector"),
         clean_code("sector_code").alias("sector_code"),
         exposure_at_default().alias("ead"),
         "pd",
@@ -515,8 +511,7 @@ def stressed_under_scenarios(exposures: DataFrame, factors: DataFrame, model: st
         & (F.col("sector_code") == F.col("__sector"))
     )
     j = keyed.join(lookup, cond, "left")
-    spd = F.when(valid_pd().isNotNull(), F.least(F.lit(1.0), F.col("pd") * F.coalesce(F.col("mult"), F.lit(1.0))))
-    slgd = F.least(F.lit(1.0), F.coalesce(F.col("lgd"), F.lit(DEFAULT_LGD)) + F.coalesce(F.col("addon"), F.lit(0.0)))
+    spd, slgd = stressed_pd(F.col("mult")), stressed_lgd(F.col("addon"))
     return j.select(
         "scenario_set_id", "scenario_id", "facility_id", "version_key", "sector_code", "ead",
         spd.alias("stressed_pd"), slgd.alias("stressed_lgd"), (F.col("ead") * spd * slgd).alias("stressed_el"),
