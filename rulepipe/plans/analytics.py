@@ -108,36 +108,59 @@ def borrower_links(borrowers: DataFrame) -> DataFrame:
 def ultimate_parents(borrowers: DataFrame) -> DataFrame:
     """(borrower_id, ultimate_parent_id) by following parent links to the top of each group.
 
-    Pointer doubling: every round each borrower jumps to its ancestor's ancestor and keeps the
-    smallest id passed, so a chain of depth d resolves in about log2(d) joins. A group that ends
-    in a cycle resolves to the smallest id on the cycle once the jump length covers every
-    borrower. Each round's state is a reliable checkpoint in the session's checkpoint folder, so
-    lineage stays one round long and a lost executor only repeats the current round.
+    Pointer doubling: every round each unresolved borrower jumps to its ancestor's ancestor and
+    keeps the smallest id passed, so a chain of depth d resolves in about log2(d) joins. Each
+    lookup entry also says whether its ancestor is already a group top, so a borrower leaves the
+    working set the moment it reaches a top: later rounds shuffle only the deep or cyclic rest,
+    and no round gathers a whole group on its top's key in one task. A group that ends in a cycle
+    resolves to the smallest id on the cycle once the jump length covers every borrower. Each
+    round is a reliable checkpoint in the session's checkpoint folder, so lineage stays one round
+    long.
     """
     shared_root(borrowers.sparkSession)
     links = borrower_links(borrowers)
-    state = links.select(
+    nodes = links.select(
         "id",
         F.col("link").isNull().alias("is_root"),
         F.coalesce("link", "id").alias("anc"),
+        F.col("link").isNull().alias("anc_root"),
         F.least(F.col("id"), F.coalesce("link", "id")).alias("mn"),
     ).checkpoint()
-    rounds = max(1, math.ceil(math.log2(max(state.count(), 2)))) + 1
+    rounds = max(1, math.ceil(math.log2(max(nodes.count(), 2)))) + 1
+    cols = ["id", "is_root", "anc", "anc_root", "mn"]
 
-    def lookup(df: DataFrame) -> DataFrame:
-        return df.select(
-            F.col("id").alias("t_id"), F.col("is_root").alias("t_root"), F.col("anc").alias("t_anc"), F.col("mn").alias("t_mn")
-        )
+    def as_lookup(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"t_{c}") for c in cols])
+
+    def finished(df: DataFrame, top: str) -> DataFrame:
+        return df.select(F.col("id").alias("borrower_id"), F.col(top).alias("ultimate_parent_id"))
+
+    def settle(df: DataFrame, top: str) -> DataFrame:
+        return df.select("id", F.lit(False).alias("is_root"), F.col(top).alias("anc"), F.lit(True).alias("anc_root"),
+                         F.col(top).alias("mn"))
 
+    roots = nodes.where(F.col("is_root"))
+    resolved = [finished(roots, "id")]
+    settled = roots
+    pending = nodes.where(~F.col("is_root"))
     for _ in range(rounds):
-        joined = state.join(lookup(state), F.col("anc") == F.col("t_id"))
-        if joined.where(~F.col("t_root")).isEmpty():
-            return joined.select(F.col("id").alias("borrower_id"), F.col("anc").alias("ultimate_parent_id"))
-        state = joined.select("id", "is_root", F.col("t_anc").alias("anc"), F.least("mn", "t_mn").alias("mn")).checkpoint()
-    final = state.join(lookup(state), F.col("anc") == F.col("t_id"))
-    return final.select(
-        F.col("id").alias("borrower_id"), F.when(F.col("t_root"), F.col("anc")).otherwise(F.col("t_mn")).alias("ultimate_parent_id")
-    )
+        step = pending.join(as_lookup(settled.unionByName(pending)), F.col("anc") == F.col("t_id")).checkpoint()
+        at_top = step.where(F.col("t_is_root"))
+        next_top = step.where(~F.col("t_is_root") & F.col("t_anc_root"))
+        resolved += [finished(at_top, "anc"), finished(next_top, "t_anc")]
+        settled = settled.unionByName(settle(at_top, "anc")).unionByName(settle(next_top, "t_anc"))
+        pending = step.where(~F.col("t_is_root") & ~F.col("t_anc_root")).select(
+            "id", "is_root", F.col("t_anc").alias("anc"), F.lit(False).alias("anc_root"), F.least("mn", "t_mn").alias("mn")
+        )
+        if pending.isEmpty():
+            break
+    else:
+        cycles = pending.join(as_lookup(settled.unionByName(pending)), F.col("anc") == F.col("t_id"))
+        resolved.append(cycles.select(F.col("id").alias("borrower_id"), F.col("t_mn").alias("ultimate_parent_id")))
+    out = resolved[0]
+    for part in resolved[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def borrower_group_exposure(exposures: DataFrame, borrowers: DataFrame) -> DataFrame:
