@@ -568,3 +568,46 @@ def rating_migration_matrix(borrowers: DataFrame) -> DataFrame:
         .groupBy("from_rating", "to_rating")
         .agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct("borrower_id").alias("borrowers"))
     )
+
+
+def sector_carbon_exposure(
+    exposures: DataFrame, borrowers: DataFrame, sectors: DataFrame, fx_rates: DataFrame
+) -> DataFrame:
+    """Latest-load drawn exposure in USD and financed emissions per carbon band and sector.
+
+    Financed emissions attribute each borrower's yearly emissions (latest delivery) to the
+    portfolio by drawn USD exposure over annual revenue (USD); borrowers without positive revenue
+    or emissions add no emissions. Exposures are converted at the latest fixing on or before
+    their business date and summed per (borrower, sector) with map-side partial aggregation
+    before they meet the borrower attributes, so a large group parent never crosses a join row
+    by row. Sector codes are trimmed and upper-cased; unknown sectors have a NULL band.
+    """
+    rows = distinct_rows(latest_snapshot(exposures))
+    last_day = rows.agg(F.max("as_of_date")).first()[0]
+    rates = fixing_calendar(fx_rates, last_day)
+    if calendar_rows(fx_rates, last_day) <= MAX_CALENDAR_ROWS:
+        rates = F.broadcast(rates)
+    usd = (
+        rows.withColumn("__ccy", clean_code("currency"))
+        .withColumn("__date", F.col("as_of_date"))
+        .join(rates, ["__ccy", "__date"], "left")
+        .select(clean_code("sector_code").alias("sector_code"), "borrower_id", "facility_id",
+                (F.col("exposure_amount") * F.col("usd_rate")).alias("drawn_usd"))
+    )
+    per_borrower = usd.groupBy("sector_code", "borrower_id").agg(
+        F.count(F.lit(1)).alias("facilities"), F.sum("drawn_usd").alias("drawn_usd")
+    )
+    attrs = latest_row_per_key(
+        borrowers.select("borrower_id", "version_key", "annual_revenue", "emissions_tco2e"), ["borrower_id"]
+    ).select(
+        "borrower_id",
+        F.when(F.col("annual_revenue") > 0, F.col("emissions_tco2e") / F.col("annual_revenue").cast("double")).alias("intensity"),
+    )
+    bands = sectors.select(F.col("sector_code").alias("__sector"), "carbon_band")
+    j = per_borrower.join(attrs, "borrower_id", "left").join(bands, F.col("sector_code") == F.col("__sector"), "left")
+    return j.groupBy("carbon_band", "sector_code").agg(
+        F.sum("facilities").alias("facilities"),
+        F.count("borrower_id").alias("borrowers"),
+        F.sum("drawn_usd").alias("drawn_usd"),
+        F.sum(F.col("drawn_usd") * F.col("intensity")).alias("financed_tco2e"),
+    )

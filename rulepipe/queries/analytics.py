@@ -310,3 +310,28 @@ m AS (SELECT borrower_id, lag(rating) OVER w AS from_rating, rating AS to_rating
 SELECT from_rating, to_rating, count(*) AS transitions, count(DISTINCT borrower_id) AS borrowers
 FROM m WHERE n > 1 GROUP BY 1, 2
 """
+
+
+def sector_carbon_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return A.sector_carbon_exposure(
+        table(spark, folder, "exposures"), table(spark, folder, "borrowers"), table(spark, folder, "sectors"),
+        table(spark, folder, "fx_rates"),
+    )
+
+
+SECTOR_CARBON_EXPOSURE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM exposures WHERE version_key = (SELECT max(version_key) FROM exposures)),
+fx AS (SELECT DISTINCT currency, rate_date, usd_rate FROM fx_rates),
+u AS (SELECT upper(trim(e.sector_code)) AS sector_code, e.borrower_id, e.facility_id,
+             CAST(e.exposure_amount AS DOUBLE) * f.usd_rate AS drawn_usd
+      FROM e ASOF LEFT JOIN fx f ON upper(trim(e.currency)) = f.currency AND e.as_of_date >= f.rate_date),
+pb AS (SELECT sector_code, borrower_id, count(*) AS facilities, sum(drawn_usd) AS drawn_usd FROM u GROUP BY 1, 2),
+lb AS (SELECT borrower_id, annual_revenue AS revenue, emissions_tco2e AS emissions
+       FROM (SELECT *, row_number() OVER (PARTITION BY borrower_id ORDER BY version_key DESC) AS rn FROM borrowers)
+       WHERE rn = 1),
+a AS (SELECT borrower_id, CASE WHEN revenue > 0 THEN emissions / CAST(revenue AS DOUBLE) END AS intensity FROM lb)
+SELECT s.carbon_band, pb.sector_code, sum(pb.facilities) AS facilities, count(pb.borrower_id) AS borrowers,
+       sum(pb.drawn_usd) AS drawn_usd, sum(pb.drawn_usd * a.intensity) AS financed_tco2e
+FROM pb LEFT JOIN a ON pb.borrower_id = a.borrower_id LEFT JOIN sectors s ON pb.sector_code = s.sector_code
+GROUP BY 1, 2
+"""
