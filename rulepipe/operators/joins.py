@@ -108,7 +108,7 @@ def join_step(left: DataFrame, right: DataFrame, spec: JoinSpec, params: Mapping
     if not lkeys and not condition:
         raise ValueError("a join step needs keys or a condition")
 
-    same_names = [k.lower() for k in lkeys] == [k.lower() for k in rkeys]
+    same_names = bool(lkeys) and [k.lower() for k in lkeys] == [k.lower() for k in rkeys]
     null_safe = (not same_names) if spec.null_safe is None else spec.null_safe
     la, ra = spec.left_alias or "__left", spec.right_alias or "__right"
     L, R = left.alias(la), r.alias(ra)
@@ -124,11 +124,10 @@ def join_step(left: DataFrame, right: DataFrame, spec: JoinSpec, params: Mapping
         return joined
 
     merged = {}
-    if same_names:
-        for lk, rk in zip(lkeys, rkeys):
-            lc, rc = _qualified(la, lk), _qualified(ra, rk)
-            merged[lk.lower()] = (rc if how == "right" else F.coalesce(lc, rc) if how == "full" else lc).alias(lk)
-    right_skip = {k.lower() for k in rkeys} if same_names else set()
+    for lk, rk in zip(lkeys, rkeys):
+        lc, rc = _qualified(la, lk), _qualified(ra, rk)
+        merged[lk.lower()] = (rc if how == "right" else F.coalesce(lc, rc) if how == "full" else lc).alias(lk)
+    right_skip = {k.lower() for k in rkeys}
     out = [merged.get(c.lower(), _qualified(la, c)) for c in left.columns]
     out += [_qualified(ra, c) for c in r.columns if c.lower() not in right_skip]
     return joined.select(*out)
