@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from rulepipe.params import ANSI, render, sql_literal
 
@@ -40,3 +42,20 @@ def test_literals():
     assert sql_literal(True) == "TRUE"
     assert sql_literal(1.5) == "1.5"
     assert sql_literal("a\\b") == "'a\\\\b'"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=30))
+def test_any_text_value_round_trips_as_one_literal(spark, value):
+    quoted = render("SELECT '{v}' AS a, {v} AS b", {"v": value})
+    row = spark.sql(quoted).first()
+    assert row.a == value and row.b == value
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=30))
+def test_any_text_value_round_trips_in_standard_sql(value):
+    import duckdb
+
+    row = duckdb.sql(render("SELECT '{v}' AS a, {v} AS b", {"v": value}, ANSI)).fetchone()
+    assert row == (value, value)
