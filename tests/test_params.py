@@ -57,5 +57,5 @@ def test_any_text_value_round_trips_as_one_literal(spark, value):
 def test_any_text_value_round_trips_in_standard_sql(value):
     import duckdb
 
-    row = duckdb.sql(render("SELECT '{v}' AS a, {v} AS b", {"v": value}, ANSI)).fetchone()
+    row = duckdb.connect().execute(render("SELECT '{v}' AS a, {v} AS b", {"v": value}, ANSI)).fetchone()
     assert row == (value, value)
