@@ -19,15 +19,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, setting one only for local sessions without it."""
     root = spark.conf.get(_CONF, None)
     if not root:
-        sc = spark.sparkContext
-        if not sc.master.startswith("local"):
+        try:
+            local = spark.sparkContext.master.startswith("local")
+        except Exception:  # Spark Connect sessions expose no SparkContext
+            local = False
+        if not local:
             raise RuntimeError(f"set {_CONF} to a folder on shared storage before running staging jobs")
         root = tempfile.mkdtemp(prefix="rulepipe-")
         spark.conf.set(_CONF, root)
     try:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
-    except Exception:  # Spark Connect sessions have no SparkContext
+    except Exception:  # Spark Connect sessions expose no SparkContext
         pass
     return root.rstrip("/")
 

@@ -81,3 +81,10 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch):
         assert joined.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_run_folders_are_new_and_under_the_checkpoint_folder(spark):
+    from rulepipe.storage import run_folder, shared_root
+
+    a, b = run_folder(spark, "x"), run_folder(spark, "x")
+    assert a != b and a.startswith(shared_root(spark))
