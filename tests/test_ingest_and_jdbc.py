@@ -102,3 +102,27 @@ def test_streaming_ingest_takes_each_file_once_across_restarts(spark, scratch):
     ingest_available(spark, landing, target, ckpt, schema)
     got = sorted(map(tuple, read_target(spark, target, schema).collect()), key=str)
     assert got == sorted([(1, "a"), (1, "a"), (2, None), (3, "c")], key=str)
+
+
+def test_incremental_validated_load_is_exactly_once_across_reruns(spark, scratch):
+    from rulepipe.plans.ingest import load_snapshot_files
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up rows for the test: each file has one valid row and one row with a bad stamp.
+    def land(name, fid):
+        rows = [
+            f"{fid},2,Power,20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,0.01,0.4,A,2030-01-01,Y,2025-02-01T00:00:00.000000Z,",
+            f"{fid + 100},2,Power,2025013,2025-01-31,B,S,DE,EUR,10.5,1,0.01,0.4,A,2030-01-01,Y,2025-02-01T00:00:00.000000Z,",
+        ]
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write("\n".join([HEADER, *rows]) + "\n")
+
+    paths = [os.path.join(scratch, p) for p in ("table", "bad", "ckpt")]
+    land("a.csv", 1)
+    load_snapshot_files(spark, landing, *paths)
+    land("b.csv", 2)
+    load_snapshot_files(spark, landing, *paths)
+    res = load_snapshot_files(spark, landing, *paths)
+    assert sorted(r.facility_id for r in res.valid.collect()) == [1, 2]
+    assert res.quarantined.count() == 2
