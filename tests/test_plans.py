@@ -52,3 +52,16 @@ def test_no_python_evaluation_in_plans(spark, module):
             df = fn(spark, data_dir("sf0.001"))
             text = plan(df)
             assert "EvalPython" not in text and "PythonUDF" not in text, name
+
+
+def test_asof_fx_never_shuffles_the_exposures(spark):
+    text = plan(analytics.fx_asof_conversion(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    top_join = text.split("BroadcastHashJoin", 1)[1]
+    exposures_branch = top_join.split("BroadcastExchange", 1)[0]
+    assert "Exchange hashpartitioning" not in exposures_branch
+
+
+def test_group_exposure_pre_aggregates_before_shuffling_on_the_borrower(spark):
+    text = plan(analytics.borrower_group_exposure(spark, data_dir("sf0.001")))
+    assert "partial_count" in text and "partial_sum" in text
