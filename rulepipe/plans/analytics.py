@@ -179,10 +179,13 @@ def borrower_group_exposure(exposures: DataFrame, borrowers: DataFrame) -> DataF
     joined = per_borrower.join(parents, "borrower_id", "left").withColumn(
         "ultimate_parent_id", F.coalesce("ultimate_parent_id", "borrower_id")
     )
+    # A sum of per-borrower sums is typed wider than one sum over the rows; keep the one-sum type.
+    drawn_type = rows.schema["exposure_amount"].dataType
+    total_type = f"decimal({min(38, drawn_type.precision + 10)},{drawn_type.scale})"
     return joined.groupBy("ultimate_parent_id").agg(
         F.count(F.lit(1)).alias("borrowers"),
         F.sum("facilities").alias("facilities"),
-        F.sum("drawn").alias("drawn"),
+        F.sum("drawn").cast(total_type).alias("drawn"),
     )
 
 
