@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepipe.llm import decontaminate, language, licenses, packing, quality_model, quality_rules, token_counts
+from rulepipe.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, token_counts, toxicity
 from rulepipe.storage import run_folder
 
 #: Documents of more tokens do not fit the context of the models that are trained on them.
 CONTEXT_TOKENS = 2048
 QUALITY_CUT = 0.3
+TOXICITY_CUT = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +33,11 @@ def _remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the first with the same words and the first of its class of near-duplicates."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and which items they come from."""
     found = decontaminate.benchmark_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -90,6 +96,14 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, learned from two thirds of the labels."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity.train(documents, _table(spark, folder, "labels"), "toxic", use=_remainder(3) != 1)
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXICITY_CUT).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     packed = packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
