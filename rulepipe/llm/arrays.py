@@ -192,20 +192,20 @@ def map_texts(
 
     `compute` gets the texts of a block and returns one array for each of `fields`. The columns
     `keep` (all by default) are carried along; a computed column takes the place of a carried one
-    of the same name, whatever its case. `beside` names a column of numbers that `compute` gets too.
+    of the same name, whatever its case. `beside` names a column that `compute` gets too.
     """
     taken = {field.name.lower() for field in fields}
     carried = [c for c in (frame.columns if keep is None else keep) if c.lower() not in taken]
     schema = StructType([*(frame.schema[c] for c in carried), *fields])
     names = schema.fieldNames()
-    numbers = [beside] if beside else []
+    more = [beside] if beside else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, text, size):
-            added = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts, *(np.asarray(batch.column(c)) for c in numbers))]
+            added = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts, *(batch.column(c) for c in more))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *added], names=names)
 
-    return frame.select(*dict.fromkeys([*carried, text, *numbers])).mapInArrow(run, schema)
+    return frame.select(*dict.fromkeys([*carried, text, *more])).mapInArrow(run, schema)
 
 
 def count_keys(

@@ -5,9 +5,11 @@ every run has Poisson processes over levels of its weight (how often it occurs),
 process falls into one slot of the signature, and a slot keeps its earliest point. Two documents then
 agree in a slot with the probability of their weighted Jaccard similarity.
 
-Slots are joined to bands. Documents that share a band are candidates; in each such bucket they are
-compared with one leader by their true multiset overlap, so a bucket of any size costs one
-comparison per document. Those unlike the leader go on to a next leader.
+Slots are joined to bands, and documents that share a band meet in a bucket. There they are compared
+by their true multiset overlap with one leader, the document that shares most bands with others: of
+many edited copies that is the original or the copy closest to it. So a bucket of any size costs one
+comparison per document. The few that are unlike their leader are compared with the next one, and
+with each other where their signatures agree well enough.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField
 
 from rulepipe.llm.arrays import BYTE_VALUES, Texts, as_texts, fingerprints, lists, map_texts, mix, windows
 from rulepipe.llm.components import components
@@ -27,7 +29,15 @@ SIMILARITY = 0.8
 #: 24 bands of 6 slots: a pair of similarity 0.8 shares a band with a probability of 0.999.
 BANDS, ROWS = 24, 6
 SLOTS = BANDS * ROWS
-FIELDS = [StructField("content", StringType()), StructField("n_shingles", LongType()), StructField("bands", ArrayType(LongType()))]
+#: Signatures of two documents at the wanted similarity agree in a share of slots at most so far below it,
+#: but for one pair in a thousand (three standard deviations).
+MARGIN = 0.1
+FIELDS = [
+    StructField("content", StringType()),
+    StructField("n_shingles", LongType()),
+    StructField("bands", ArrayType(LongType())),
+    StructField("slots", BinaryType()),
+]
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +97,17 @@ def signatures(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sign(texts: Texts) -> list[pa.Array | np.ndarray]:
-    """FIELDS of each text: a digest of its words (of its bytes if it has none), its size and its bands."""
+    """FIELDS of each text: a digest of its words (of its bytes if it has none), its size, its bands
+    and one byte of each slot."""
     spans, words = texts.words()
     by_words = [fingerprints(x, spans.first[:-1], spans.first[1:]) for x in (words, mix(words ^ np.uint64(1)))]
     by_bytes = fingerprints(BYTE_VALUES[texts.data], texts.offsets[:-1], texts.offsets[1:])
     content = [f"{a:016x}{b:016x}" if n else f"-{c:016x}" for a, b, c, n in zip(*(x.tolist() for x in (*by_words, by_bytes, spans.counts)))]
     totals, least = signatures(texts)
     slots = mix(least.view(np.uint64) + np.arange(SLOTS, dtype=np.uint64)).reshape(len(texts), BANDS, ROWS)
+    short = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLOTS), len(texts), [None, pa.py_buffer(slots.astype(np.uint8))]).cast(pa.binary())
     bands = mix(slots.sum(axis=2, dtype=np.uint64))[totals > 0]
-    return [pa.array(content, pa.string()), totals, lists(np.where(totals > 0, BANDS, 0), pa.array(bands.ravel().view(np.int64)))]
+    return [pa.array(content, pa.string()), totals, lists(np.where(totals > 0, BANDS, 0), pa.array(bands.ravel().view(np.int64))), short]
 
 
 def overlap(texts: Texts, others: Texts) -> np.ndarray:
@@ -118,8 +130,8 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # one column of both texts, so that a block is bounded by their joint size
     joined = both.select("a", "b", F.octet_length("text").alias("cut"), F.concat("text", "other").alias("text"))
 
-    def split(both: Texts, cut: np.ndarray) -> list[np.ndarray]:
-        ends = both.offsets[:-1] + cut
+    def split(both: Texts, cut: pa.Array) -> list[np.ndarray]:
+        ends = both.offsets[:-1] + cut.to_numpy()
         sides = []
         for starts, stops in ((both.offsets[:-1], ends), (ends, both.offsets[1:])):
             lengths = stops - starts
@@ -130,28 +142,47 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_texts(joined, split, [StructField("similarity", DoubleType())], keep=["a", "b"], beside="cut")
 
 
-def link_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> list[DataFrame]:
-    """Links (a, b) of similar documents within buckets; `members` has (key, id, n_shingles).
+def agreeing_pairs(strays: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) within a bucket whose signatures agree in at least a share `least` of their slots."""
 
-    Every member is compared with its bucket's least id, those unlike it with the greatest id too, and
-    those unlike both form the bucket anew.
-    """
-    links, waiting, turn = [], members, 0
-    while True:
-        pick = F.max if turn == 1 else F.min
-        pool = members if turn < 2 else waiting
-        leaders = pool.groupBy("key").agg(pick(F.struct(F.col("id").alias("b"), F.col("n_shingles").alias("size"))).alias("leader"), F.count("*").alias("n"))
-        met = waiting.join(leaders.where("n > 1"), "key").select("key", "id", "n_shingles", "leader.*").where("id <> b")
-        met = met.checkpoint()
-        if met.isEmpty():
-            return links
+    def match(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        slots = np.frombuffer(b"".join(table["slots"].to_pylist()), np.uint8).reshape(len(ids), SLOTS)
+        found = [np.zeros((2, 0), np.int64)]
+        for i in range(len(ids) - 1):
+            near = np.flatnonzero((slots[i + 1 :] == slots[i]).mean(axis=1) >= least) + i + 1
+            found.append(np.stack((np.full(len(near), i), near)))
+        a, b = ids[np.concatenate(found, axis=1)]
+        return pa.table({"a": a, "b": b})
+
+    kind = strays.schema["id"].dataType.simpleString()
+    return strays.groupBy("key").applyInArrow(match, f"a {kind}, b {kind}").where("a <> b").distinct()
+
+
+def link_buckets(members: DataFrame, signatures_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of similar documents within buckets; `members` has (key, id, n_shingles, n), n being the bucket's size."""
+    known = members.join(members.groupBy("id").agg(F.sum("n").alias("shared")), "id").select("key", "id", "n_shingles", "shared")
+    rank = F.struct("shared", F.col("id").alias("b"), F.col("n_shingles").alias("size"))
+    leaders = known.groupBy("key").agg(F.max(rank).alias("first")).checkpoint()
+
+    def meet(rows: DataFrame, which: DataFrame) -> DataFrame:
+        return rows.select("key", "id", "n_shingles").join(which, "key").select("key", "id", "n_shingles", "leader.b", "leader.size").where("id <> b")
+
+    def alike(pairs: DataFrame) -> DataFrame:
         # two multisets can't be more alike than their sizes
-        alike = F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size")
-        pairs = met.where(alike).select(F.col("id").alias("a"), "b").distinct()
-        found = compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
-        links.append(found)
-        waiting = met.join(found.withColumnRenamed("a", "id"), ["id", "b"], "left_anti").select("key", "id", "n_shingles").checkpoint()
-        turn += 1
+        close = F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size")
+        return pairs.where(close).select(F.col("id").alias("a"), "b").distinct()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
+
+    met = meet(known, leaders.select("key", F.col("first").alias("leader")))
+    links = linked(alike(met))
+    strays = met.join(links.withColumnRenamed("a", "id"), ["id", "b"], "left_anti").select("key", "id", "n_shingles").checkpoint()
+    others = known.join(leaders, "key").where(F.col("id") != F.col("first.b")).join(strays.select("key").distinct(), "key", "left_semi")
+    next_leaders = others.groupBy("key").agg(F.max(rank).alias("leader"))
+    among = agreeing_pairs(strays.join(signatures_.select("id", "slots"), "id"), similarity - MARGIN)
+    return links.union(linked(alike(meet(strays, next_leaders)).union(among).distinct()))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -173,18 +204,13 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     copies = signatures_.select("id", "content").join(contents, "content").select("id", "copy_of")
     originals = signatures_.join(contents.select(F.col("copy_of").alias("id"), "content"), ["id", "content"], "left_semi").dropDuplicates(["id"])
     banded = originals.select("id", "n_shingles", F.posexplode("bands").alias("band", "key")).select(F.xxhash64("band", "key").alias("key"), "id", "n_shingles")
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = banded.join(shared, "key", "left_semi").checkpoint()
+    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "key").checkpoint()
 
     candidates = run_folder(spark, "near-duplicate-candidates")
     named.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(candidates)
-    links = link_buckets(members, spark.read.parquet(candidates), similarity)
-    if not links:
-        return copies.select(F.col("id").alias("doc_id"), "copy_of", F.col("copy_of").alias("class_id"))
-    every = links[0]
-    for more in links[1:]:
-        every = every.union(more)
-    classes = components(every).withColumnRenamed("node", "copy_of")
+    links = link_buckets(members, originals.select("id", "slots"), spark.read.parquet(candidates), similarity)
+    classes = components(links).withColumnRenamed("node", "copy_of")
     return copies.join(classes, "copy_of", "left").select(F.col("id").alias("doc_id"), "copy_of", F.coalesce("component", "copy_of").alias("class_id"))
 
 

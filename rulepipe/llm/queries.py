@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepipe.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, token_counts, toxicity
+from rulepipe.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repeated_text, token_counts, toxicity
 from rulepipe.storage import run_folder
 
 #: Documents of more tokens do not fit the context of the models that are trained on them.
@@ -45,6 +45,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contamination(found).select("doc_id", "n_words", "n_hit", "n_items", items.alias("items_sha256"), "contaminated", "spans")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents already have, and a digest of what remains."""
+    cut = repeated_text.cut_repeated(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a model's context; starts with an empty cache."""
     cache = run_folder(spark, "token-counts")
