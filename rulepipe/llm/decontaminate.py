@@ -26,7 +26,7 @@ from rulepipe.llm.arrays import Texts, as_texts, fingerprints, lists, map_texts,
 WINDOW_WORDS = 13
 #: Bytes of test texts that are searched in one pass over the documents, and sent to every task.
 PATTERN_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 SAMPLE_EVERY = 16
 SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 FIELDS = [
@@ -37,15 +37,15 @@ FIELDS = [
 
 
 class FmIndex:
-    """Backward search in a sequence of small integers; 0 must be its last symbol, and only there."""
+    """Backward search in a sequence of integers below `alphabet`; 0 must be its last symbol, and only there."""
 
-    def __init__(self, symbols: np.ndarray, sample_every: int = SAMPLE_EVERY) -> None:
+    def __init__(self, symbols: np.ndarray, alphabet: int, sample_every: int = SAMPLE_EVERY) -> None:
         order = suffix_order(symbols)
         self.bwt = symbols[order - 1]
-        self.before = np.concatenate(([0], np.cumsum(np.bincount(symbols))))
+        self.before = np.concatenate(([0], np.cumsum(np.bincount(symbols, minlength=alphabet))))
         self.levels = []
         rest = self.bwt
-        for bit in reversed(range(max(1, int(symbols.max()).bit_length()))):
+        for bit in reversed(range(alphabet.bit_length())):
             ones = (rest >> bit) & 1
             counts = np.concatenate(([0], np.cumsum(ones)))
             self.levels.append((bit, counts, len(rest) - counts[-1]))
@@ -155,7 +155,7 @@ class Phrases:
             symbols[place], symbols[-1] = at[used] + 2, 0
             word_at = np.zeros(len(symbols), np.int64)
             word_at[place] = used
-            pattern, position = FmIndex(symbols).search(self.patterns, self.lengths)
+            pattern, position = FmIndex(symbols, len(self.vocabulary) + 2).search(self.patterns, self.lengths)
             start = word_at[position]
             np.add.at(hit, start, 1)
             np.add.at(hit, start + self.lengths[pattern], -1)
