@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -34,7 +34,7 @@ def _powers(base: int, size: int) -> np.ndarray:
         known = np.full(max(size, BLOCK_BYTES + 2), base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if size <= 2 * BLOCK_BYTES:
+        if size <= 8 * BLOCK_BYTES:
             _POWERS[base] = known
     return known[:size]
 

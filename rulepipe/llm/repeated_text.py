@@ -27,7 +27,7 @@ from rulepipe.storage import shared_root
 DEPTH = 50
 ANCHOR_BYTES = 24
 #: Text per group of anchors, and per group of suffixes, that one task sorts at a time.
-ANCHOR_GROUP_BYTES = 48 << 20
+ANCHOR_GROUP_BYTES = 24 << 20
 SUFFIX_GROUP_BYTES = 6 << 20
 PACKED = "part long, documents binary, keys binary"
 PIECES = "part long, documents binary, starts binary, lengths binary, data binary"
@@ -96,7 +96,10 @@ def _by_document(documents: np.ndarray, values: np.ndarray, name: str) -> pa.Tab
 
 
 def shared_anchors(named: DataFrame, parts: int) -> DataFrame:
-    """(id, anchors) of documents with anchors that other documents have too, in one row or more each."""
+    """(id, anchors) of documents with anchors that other documents have too.
+
+    Anchors meet by their hash, and those found travel back in as many groups of documents.
+    """
 
     def pack(batch: pa.RecordBatch, texts: Texts) -> Iterator[tuple]:
         starts, _, anchors = anchored_runs(texts)
@@ -112,9 +115,16 @@ def shared_anchors(named: DataFrame, parts: int) -> DataFrame:
         several = np.minimum.reduceat(documents, first) != np.maximum.reduceat(documents, first)
         shared = np.repeat(several, np.diff(np.append(first, len(keys))))
         code = (np.uint64(table["part"][0].as_py()) << np.uint64(32)) | keys[shared].astype(np.uint64)
-        return _by_document(documents[shared], code, "anchors")
+        documents = documents[shared]
+        home = part_of(mix(documents.astype(np.uint64)), parts)
+        rows = [(part, documents[own].tobytes(), code[own].tobytes()) for part, own in _slices(home, parts)]
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else ((), (), ()), (pa.int64(), pa.binary(), pa.binary()))], names=["part", "documents", "keys"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        return _by_document(_joined(table["documents"], np.int64), _joined(table["keys"], np.uint64), "anchors")
 
-    return _map_blocks(named, "text", PACKED, pack).groupBy("part").applyInArrow(match, "id long, anchors binary")
+    found = _map_blocks(named, "text", PACKED, pack).groupBy("part").applyInArrow(match, PACKED)
+    return found.groupBy("part").applyInArrow(gather, "id long, anchors binary")
 
 
 def equal_suffixes(data: np.ndarray, suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -144,15 +154,15 @@ def equal_suffixes(data: np.ndarray, suffixes: np.ndarray, documents: np.ndarray
     return least
 
 
-def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, spans): bytes of each document that lie in a run of 50 bytes which starts in an earlier one too.
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """(id, spans) for documents with the columns id and text: bytes in runs of 50 that start in an earlier document too.
 
     Spans are pairs of little-endian 64-bit numbers, start and end, in one row or more per document
     and possibly overlapping. Documents without any have no row. Ids are whole numbers. Exact copies
     are told by their digest and take no part in the sort.
     """
     shared_root(documents.sparkSession)
-    named = documents.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    named = documents.select("id", F.coalesce("text", F.lit("")).alias("text"))
     size = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     digests = named.select("id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("size"))
     originals = digests.groupBy("digest").agg(F.min("id").alias("original"))
@@ -160,13 +170,14 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     parts = size // ANCHOR_GROUP_BYTES + 1
     anchors = shared_anchors(named, parts).join(copies, "id", "left_anti")
-    marked = named.join(anchors.groupBy("id").agg(F.collect_list("anchors").alias("anchors")), "id")
+    # an outer join of all columns: the caller's join with the spans then reads the same exchange
+    marked = documents.join(anchors, "id", "left")
     groups = size // SUFFIX_GROUP_BYTES + 1
 
     def pack(batch: pa.RecordBatch, texts: Texts) -> Iterator[tuple]:
         starts, counts, found = anchored_runs(texts)
         owners = np.searchsorted(texts.offsets, starts, side="right") - 1
-        listed = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column("anchors").to_pylist()]
+        listed = [np.frombuffer(x or b"", np.uint64) for x in batch.column("anchors").to_pylist()]
         wanted = np.concatenate([mix(x) ^ np.uint64(i) for i, x in enumerate(listed)])
         code = (part_of(found, parts).astype(np.uint64) << np.uint64(32)) | (found & np.uint64(0xFFFFFFFF))
         use = np.isin(mix(code) ^ owners.astype(np.uint64), wanted)
@@ -225,13 +236,13 @@ def cut_repeated(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     end. A cut may part a character, unless `characters` asks to remove such characters whole. Matches lie within one document, overlaps count, and what repeats
     is judged on the texts as given. A null text is empty. Rows that share an id share their spans.
     """
-    spans = repeated_spans(documents, doc_id, text).groupBy("id").agg(F.collect_list("spans").alias("spans"))
     keep = [doc_id] if keep is None else keep
-    row = documents.select(F.struct(*keep).alias("row"), F.col(text).alias("text"), F.col(doc_id).cast("long").alias("id"))
-    joined = row.join(spans, "id", "left").select("row", "text", F.coalesce("spans", F.array().cast("array<binary>")).alias("spans"))
+    rows = documents.select(F.struct(*keep).alias("row"), F.col(text).alias("text"), F.col(doc_id).cast("long").alias("id"))
+    spans = repeated_spans(rows).groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    joined = rows.join(spans, "id", "left")
 
     def cut(texts: Texts, spans: pa.Array) -> list[pa.Array | np.ndarray]:
-        found = [np.frombuffer(b"".join(x), np.int64).reshape(-1, 2) for x in spans.to_pylist()]
+        found = [np.frombuffer(b"".join(x or ()), np.int64).reshape(-1, 2) for x in spans.to_pylist()]
         shift = np.repeat(texts.offsets[:-1], [len(x) for x in found])
         both = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         cover = np.bincount(both[:, 0] + shift, minlength=len(texts.data) + 1) - np.bincount(both[:, 1] + shift, minlength=len(texts.data) + 1)
@@ -254,7 +265,8 @@ def cut_repeated(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def drop_repeated(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their texts, and all other columns as they were."""
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    cut = cut_repeated(rows, "id", "text", keep=["row"], characters=True)
-    kept = F.when(F.col(f"row.`{text}`").isNotNull(), F.col("kept").cast("string"))
+    others = [c for c in documents.columns if c != text]
+    rows = documents.select(F.struct(*others).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(text).isNull().alias("null"))
+    cut = cut_repeated(rows, "id", "text", keep=["row", "null"], characters=True)
+    kept = F.when(~F.col("null"), F.col("kept").cast("string"))
     return cut.select(*(kept.alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))
