@@ -108,7 +108,7 @@ def train(documents: DataFrame, labels: DataFrame, label: str, use: Column, doc_
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "y").limit(max_rows)
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
     collected = map_texts(rows, _as_lists, [StructField("x", ArrayType(DoubleType()))], keep=["id", "y"]).toPandas().sort_values("id")
-    x = np.array(collected["x"].tolist(), np.float64).reshape(len(collected), -1)
+    x = np.array(collected["x"].tolist(), np.float64)
     return BoostedTrees.fit(x, collected["y"].to_numpy(np.float64))
 
 

@@ -55,9 +55,8 @@ def measure(texts: Texts) -> list[np.ndarray]:
     stuttered = np.flatnonzero((word_keys[1:] == word_keys[:-1]) & (words.owners[1:] == words.owners[:-1])) + 1
     keys = fingerprints(word_keys, first, first + REPEAT_WINDOW)
     twice = first[repeated(keys ^ (owners.astype(np.uint64) * seed))[0]]
-    cover = np.zeros(len(words) + 1, np.int64)
-    cover[:-1] += np.bincount(twice, minlength=len(words))
-    cover[REPEAT_WINDOW:] -= np.bincount(twice, minlength=len(words))[: len(words) + 1 - REPEAT_WINDOW]
+    size = len(words) + 1
+    cover = np.bincount(twice, minlength=size) - np.bincount(twice + REPEAT_WINDOW, minlength=size)
     repeat_words = np.bincount(words.owners[np.cumsum(cover)[:-1] > 0], minlength=len(texts))
 
     def count(table: np.ndarray) -> np.ndarray:
