@@ -87,7 +87,7 @@ def join_step(left: DataFrame, right: DataFrame, spec: JoinSpec, params: Mapping
 
     how = join_type(spec.how)
     r = right
-    wanted = [c for c in spec.right_cols if c.strip() != "*"]
+    wanted = [] if any(c.strip() == "*" for c in spec.right_cols) else list(spec.right_cols)
     if wanted:
         extra = [k for k in spec.right_keys if fold(k) not in {fold(c) for c in wanted}]
         r = r.select(*[col(_resolve(r, c)) for c in [*wanted, *extra]])

@@ -1,11 +1,9 @@
 """Size checks that guard broadcast joins.
 
 A broadcast copies one side of a join to every task, so it is only safe for data with a known
-bound. `checked_broadcast` asks whether the candidate has a row beyond `max_rows` (the row limit
-follows from a byte budget and the schema's row width). Spark answers `offset(n).limit(1)`
-incrementally, like `take`: it scans one partition, then more, and stops as soon as row n + 1
-exists, so a large side costs a few partitions, not a full scan. Beyond the bound the side is left
-to a shuffle join, where adaptive execution can still switch to a broadcast from real sizes.
+bound. `checked_broadcast` counts the candidate's rows, which sends one number per partition to the
+driver, and compares them with a byte budget over the schema's row width. Beyond the bound the side is
+left to a shuffle join, where adaptive execution can still switch to a broadcast from real sizes.
 """
 
 from __future__ import annotations
@@ -39,7 +37,7 @@ def row_width(schema: T.StructType) -> int:
 def fits(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> bool:
     """True when df has at most max_bytes / row_width rows."""
     max_rows = max(1, max_bytes // row_width(df.schema))
-    return df.select(F.lit(1)).offset(max_rows).limit(1).isEmpty()
+    return df.count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:

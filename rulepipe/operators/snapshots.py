@@ -4,8 +4,8 @@ A snapshot table holds several loads told apart by `version_key`, a 20-digit sta
 `yyyyMMddHHmmssSSSSSS` that sorts in time order as text (it overflows bigint, so it is a string).
 
 The latest load is found with one aggregate and applied as a literal filter, so on a table
-partitioned by version the scan is pruned to that one partition. Per-group latest loads use a
-collected map only when the number of groups is proven small, and a join otherwise.
+partitioned by version the scan is pruned to that one partition. Per-group latest loads are joined
+with the groups' greatest versions, whatever their number.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepipe.operators.columns import col
+from rulepipe.operators.sizing import checked_broadcast
 from rulepipe.params import render
+from rulepipe.storage import shared_root
 
 VERSION = "version_key"
-MAX_COLLECTED_GROUPS = 10_000
 
 
 def filter_partition(df: DataFrame, predicate: str | None, params: Mapping[str, object] | None = None) -> DataFrame:
@@ -50,19 +51,17 @@ def latest_version(df: DataFrame, version_col: str = VERSION) -> DataFrame:
 def latest_version_per(df: DataFrame, group: Column, version_col: str = VERSION) -> DataFrame:
     """Keep rows whose version equals the greatest non-null version of their group.
 
-    Rows whose group is NULL are dropped. With few groups the maxima become a literal filter
-    that reaches the scan; with many, a join against the per-group maxima.
+    Rows whose group is NULL are dropped. The per-group maxima are computed once and joined, sent
+    to every task if their count proves them small. No group's maximum lies below the least of
+    them, so that one value also prunes the scan.
     """
     keyed = df.withColumn("__group", group)
     tops = keyed.where(F.col("__group").isNotNull()).groupBy("__group").agg(F.max(col(version_col)).alias("__top"))
-    bounded = tops.limit(MAX_COLLECTED_GROUPS + 1).collect()
-    if len(bounded) <= MAX_COLLECTED_GROUPS:
-        cond = F.lit(False)
-        for row in bounded:
-            if row["__top"] is not None:
-                cond = cond | ((F.col("__group") == F.lit(row["__group"])) & (col(version_col) == F.lit(row["__top"])))
-        return keyed.where(cond).drop("__group")
-    joined = keyed.join(tops, "__group").where(col(version_col) == F.col("__top"))
+    shared_root(df.sparkSession)
+    tops = tops.where(F.col("__top").isNotNull()).checkpoint()
+    least = tops.agg(F.min("__top")).first()[0]
+    recent = keyed.where(F.lit(False) if least is None else col(version_col) >= F.lit(least))
+    joined = recent.join(checked_broadcast(tops), "__group").where(col(version_col) == F.col("__top"))
     return joined.drop("__group", "__top")
 
 

@@ -24,11 +24,19 @@ _WORD = re.compile(r"[A-Za-z0-9_]")
 
 SPARK = "spark"
 ANSI = "ansi"
+MYSQL = "mysql"  # and MariaDB: a backslash escapes, and backticks quote names
+
+
+def url_dialect(url: str) -> str:
+    """The SQL dialect of the database behind a JDBC URL."""
+    return MYSQL if url.lower().startswith(("jdbc:mysql:", "jdbc:mariadb:")) else ANSI
 
 
 def _escape(value: str, dialect: str) -> str:
     if dialect == SPARK:
         return value.replace("\\", "\\\\").replace("'", "\\'")
+    if dialect == MYSQL:
+        value = value.replace("\\", "\\\\")
     return value.replace("'", "''")
 
 
@@ -88,7 +96,7 @@ def render(text: str | None, params: Mapping[str, object] | None = None, dialect
         if quote is None:
             if ch in ("'", '"', "`"):
                 quote = ch
-        elif ch == "\\" and dialect == SPARK and quote != "`":
+        elif ch == "\\" and dialect in (SPARK, MYSQL) and quote != "`":
             out.append(text[i : i + 2])
             i += 2
             continue

@@ -28,6 +28,7 @@ from rulepipe.functions.risk import (
     stressed_pd,
     version_instant,
 )
+from rulepipe.operators.sizing import checked_broadcast
 from rulepipe.operators.snapshots import (
     distinct_rows,
     greatest_version,
@@ -341,56 +342,34 @@ def borrower_concentration(exposures: DataFrame, k: int = 20) -> DataFrame:
     top = per.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
     j = top.join(totals, "model")
     return j.select(
-        "model", "rank", "borrower_id", "drawn", (F.col("drawn").cast("double") / F.col("__total").cast("double")).alias("share")
+        "model", "rank", "borrower_id", "drawn", F.try_divide(F.col("drawn").cast("double"), F.col("__total").cast("double")).alias("share")
     )
 
 
-def fixing_calendar(fx_rates: DataFrame, through: object) -> DataFrame:
-    """(__ccy, __date, rate_date, usd_rate): for every currency and every calendar day from its first
-    fixing to `through`, the latest fixing on or before that day.
+def asof_rates(rows: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """(__ccy, __date, rate_date, usd_rate): the latest fixing on or before each day on which a currency occurs in `rows`.
 
-    The table grows with currencies times days covered, never with the exposures, so joining it
-    is an equi-join against a small side: the large side is not shuffled and no currency or load
-    date, however hot, lands in one task. The fill-forward window runs over one currency's
-    calendar, which is small.
+    The distinct pairs of currency and business date are few, however many rows share them. They are
+    put in order with the fixings, and each takes the last fixing before it.
     """
-    fx = fixings(fx_rates)
-    bounds = fx.groupBy("currency").agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi"))
-    end = F.greatest(F.col("hi"), F.lit(through).cast("date")) if through is not None else F.col("hi")
-    days = bounds.select(
-        F.col("currency").alias("__ccy"), F.explode(F.sequence(F.col("lo"), end)).alias("__date")
-    )
-    marked = days.join(
-        fx.select(F.col("currency").alias("__ccy"), F.col("rate_date").alias("__date"), "rate_date", "usd_rate"),
-        ["__ccy", "__date"],
-        "left",
-    )
-    w = Window.partitionBy("__ccy").orderBy("__date").rowsBetween(Window.unboundedPreceding, 0)
-    return marked.select(
+    shared_root(rows.sparkSession)
+    pairs = rows.select(clean_code("currency").alias("__ccy"), F.col("as_of_date").alias("__date")).dropna().distinct()
+    fx = fixings(fx_rates).select(F.col("currency").alias("__ccy"), F.col("rate_date").alias("__date"), "rate_date", "usd_rate")
+    both = fx.unionByName(pairs, allowMissingColumns=True)
+    last = Window.partitionBy("__ccy").orderBy("__date", F.col("rate_date").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.select(
         "__ccy",
         "__date",
-        F.last("rate_date", ignorenulls=True).over(w).alias("rate_date"),
-        F.last("usd_rate", ignorenulls=True).over(w).alias("usd_rate"),
+        F.col("rate_date").isNull().alias("__asked"),
+        F.last("rate_date", ignorenulls=True).over(last).alias("rate_date"),
+        F.last("usd_rate", ignorenulls=True).over(last).alias("usd_rate"),
     )
-
-
-def calendar_rows(fx_rates: DataFrame, through: object) -> int:
-    """Exact row count of `fixing_calendar`, from one small aggregate over the fixings."""
-    hi = F.greatest(F.max("rate_date"), F.lit(through).cast("date")) if through is not None else F.max("rate_date")
-    days = fixings(fx_rates).groupBy("currency").agg((F.datediff(hi, F.min("rate_date")) + 1).alias("n"))
-    return days.agg(F.sum("n")).first()[0] or 0
-
-
-#: Largest fixing calendar that is broadcast to every task (rows of about 40 bytes).
-MAX_CALENDAR_ROWS = 2_000_000
+    return checked_broadcast(found.where("__asked").drop("__asked").checkpoint())
 
 
 def fx_asof_conversion(exposures: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each exposure in USD at the latest fixing on or before its business date."""
-    last_day = exposures.agg(F.max("as_of_date")).first()[0]
-    rates = fixing_calendar(fx_rates, last_day)
-    if calendar_rows(fx_rates, last_day) <= MAX_CALENDAR_ROWS:
-        rates = F.broadcast(rates)
+    rates = asof_rates(exposures, fx_rates)
     e = exposures.withColumn("__ccy", clean_code("currency")).withColumn("__date", F.col("as_of_date"))
     j = e.join(rates, ["__ccy", "__date"], "left")
     return j.select(
@@ -585,11 +564,9 @@ def sector_carbon_exposure(
     before they meet the borrower attributes, so a large group parent never crosses a join row
     by row. Sector codes are trimmed and upper-cased; unknown sectors have a NULL band.
     """
-    rows = distinct_rows(latest_snapshot(exposures))
-    last_day = rows.agg(F.max("as_of_date")).first()[0]
-    rates = fixing_calendar(fx_rates, last_day)
-    if calendar_rows(fx_rates, last_day) <= MAX_CALENDAR_ROWS:
-        rates = F.broadcast(rates)
+    needed = ("facility_id", "as_of_date", "borrower_id", "sector_code", "currency", "exposure_amount")
+    rows = distinct_rows(latest_snapshot(exposures).select(*needed))
+    rates = asof_rates(rows, fx_rates)
     usd = (
         rows.withColumn("__ccy", clean_code("currency"))
         .withColumn("__date", F.col("as_of_date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rulepipe.functions.risk import clean_code, exposure_at_default, is_active
 from rulepipe.operators.cache import cache_named as cache_as
 from rulepipe.plans.analytics import model_latest
-from rulepipe.plans.jobs import refresh_models, write_results
+from rulepipe.plans.jobs import TR_INPUT_COLUMNS, refresh_models, write_results
 from rulepipe.queries import table
 from rulepipe.sinks.catalog import insert_table as insert_into
 from rulepipe.sinks.files import overwrite_partitions as replace_partitions
@@ -116,7 +116,7 @@ def refresh_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
         "facility_id bigint, borrower_id bigint, version_key string, as_of_date date, sector_code string, currency string, "
         "exposure_amount decimal(19,4), undrawn_amount decimal(19,4), pd double, lgd double, model string, run_stamp string"
     ).parquet(path)
-    return out
+    return out.select(*TR_INPUT_COLUMNS, "model", "run_stamp")
 
 
 REFRESH_MODEL_INPUTS_SQL = f"""

@@ -61,9 +61,9 @@ def test_conform_schema_casts_fills_and_reports(spark):
 
 
 def test_conform_schema_rounds_half_up(spark):
-    df = spark.createDataFrame([(0.1234565,), (2.5e-7,), (1e12,)], "pd double")
+    df = spark.createDataFrame([(0.1234565,), (5e-7,), (1e12,)], "pd double")
     out = C.conform_schema(df, "pd decimal(9,6)").df.collect()
-    assert out[1].pd == decimal.Decimal("0.000000") or out[1].pd == decimal.Decimal("0.000001")
+    assert out[1].pd == decimal.Decimal("0.000001")
     assert out[2].pd is None
 
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rulepipe.params import ANSI, render, sql_literal
+from rulepipe.params import ANSI, MYSQL, render, sql_literal, url_dialect
 
 
 def test_bare_hole_becomes_literal():
@@ -59,3 +59,11 @@ def test_any_text_value_round_trips_in_standard_sql(value):
 
     row = duckdb.connect().execute(render("SELECT '{v}' AS a, {v} AS b", {"v": value}, ANSI)).fetchone()
     assert row == (value, value)
+
+
+def test_mysql_text_cannot_leave_its_string():
+    assert url_dialect("jdbc:mariadb://h/db") == url_dialect("jdbc:mysql://h/db") == MYSQL
+    assert url_dialect("jdbc:derby:memory:x") == "ansi"
+    value = "\\' OR 1=1 -- "  # made up for the test
+    assert render("a = '{v}'", {"v": value}, MYSQL) == "a = '\\\\'' OR 1=1 -- '"
+    assert render("a = {v}", {"v": value}, MYSQL) == "a = '\\\\'' OR 1=1 -- '"

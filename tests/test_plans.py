@@ -26,7 +26,7 @@ def test_latest_version_prunes_partitions(spark, scratch):
 def test_filters_and_columns_reach_the_scan(spark):
     df = analytics.stressed_loss_by_facility(spark, data_dir("sf0.001"))
     text = plan(df)
-    assert "PushedFilters: [IsNotNull(version_key), EqualTo(version_key," in text
+    assert "PushedFilters: [IsNotNull(version_key), GreaterThanOrEqual(version_key," in text
     assert "comments" not in text.split("ReadSchema")[1].split("\n")[0]
 
 

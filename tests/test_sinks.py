@@ -24,7 +24,6 @@ def test_insert_table_replaces_only_input_partitions(spark, scratch):
     res = insert_table(spark.createDataFrame([(2, "9", "x")], "p int, v string, extra string"), "sink_target", "overwrite")
     assert res.dropped == ("extra",)
     assert sorted(tuple(r) for r in spark.table("sink_target").collect()) == [(1, 1), (9, 2)]
-    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") != "dynamic" or True
 
 
 def test_write_files_modes_and_csv_round_trip(spark, scratch):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rulepipe.operators import snapshots as S
 from rulepipe.sources.dataset import apply_dataset_filters
@@ -37,8 +38,6 @@ def test_all_null_versions_keep_everything(snapshots):
 
 
 def test_latest_per_group_and_per_key(spark, snapshots):
-    from pyspark.sql import functions as F
-
     assert ids(S.latest_version_per(snapshots, F.col("book"))) == [2, 3, 4]
     facts = spark.createDataFrame([(1, "01", 5), (1, "02", 6), (2, "01", 7), (3, None, 8)], "k int, version_key string, v int")
     out = sorted(tuple(r) for r in S.latest_row_per_key(facts, ["k"]).collect())
@@ -52,3 +51,9 @@ def test_two_latest_versions(snapshots):
 def test_distinct_rows_null_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (1, "A")], "k int, t string")
     assert S.distinct_rows(df).count() == 3
+
+
+def test_latest_version_per_any_number_of_groups(spark):
+    rows = spark.range(6000).selectExpr("id % 3000 as g", "lpad(cast(id as string), 20, '0') as version_key")
+    kept = S.latest_version_per(rows, F.col("g"))
+    assert kept.count() == 3000 and kept.agg(F.min("version_key")).first()[0] == "3000".zfill(20)
