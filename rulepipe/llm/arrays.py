@@ -17,11 +17,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BLOCK_BYTES = 2 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
@@ -174,6 +175,15 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
             start = stop
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send text to Python in batches of a few MB, unless the session sets a size itself.
+
+    Its default is a number of rows, whose memory grows with the length of the texts.
+    """
+    if spark.conf.get(BATCH_CONF, None) is None:
+        spark.conf.set(BATCH_CONF, str(6 * BLOCK_BYTES))
+
+
 def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     """A list array whose i-th list holds the next counts[i] values."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))).astype(np.int32)), values)
@@ -205,6 +215,7 @@ def map_texts(
             added = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(texts, *(batch.column(c) for c in more))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *added], names=names)
 
+    bound_batches(frame.sparkSession)
     return frame.select(*dict.fromkeys([*carried, text, *more])).mapInArrow(run, schema)
 
 
@@ -237,5 +248,6 @@ def count_keys(
             at = np.flatnonzero(counted)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counted[at])], names=["group", "key", "count"])
 
+    bound_batches(frame.sparkSession)
     counted = frame.select(*dict.fromkeys([text, *([group] if group else [])])).mapInArrow(run, schema)
     return counted.groupBy("group", "key").agg(F.sum("count").alias("count"))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rulepipe.llm.arrays import Spans, blocks
+from rulepipe.llm.arrays import Spans, blocks, bound_batches
 from rulepipe.llm.tokens import token_ids
 
 SEQUENCE_TOKENS = 1024
@@ -137,4 +137,5 @@ def pack(
             chosen = batch.select(carried).take(pa.array(document))
             yield pa.RecordBatch.from_arrays([*chosen.columns, *map(pa.array, added), packed.cast(pa.binary())], names=names)
 
+    bound_batches(documents.sparkSession)
     return documents.select(*dict.fromkeys([*carried, text])).mapInArrow(run, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from rulepipe.llm.arrays import BYTE_VALUES, Texts, blocks, fingerprints, map_texts, mix
+from rulepipe.llm.arrays import BYTE_VALUES, Texts, blocks, bound_batches, fingerprints, map_texts, mix
 from rulepipe.storage import shared_root
 
 DEPTH = 50
@@ -79,6 +79,7 @@ def _map_blocks(frame: DataFrame, text: str, schema: str, rows: Callable[[pa.Rec
             if found := list(rows(batch, texts)):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=names)
 
+    bound_batches(frame.sparkSession)
     return frame.mapInArrow(run, schema)
 
 

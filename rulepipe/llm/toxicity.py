@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from rulepipe.llm.arrays import BYTE_VALUES, LOWER, VISIBLE_BYTES, Spans, Texts, as_texts, byte_class, count_keys, fingerprints, map_texts
+from rulepipe.llm.arrays import BYTE_VALUES, LOWER, VISIBLE_BYTES, Spans, Texts, as_texts, blocks, byte_class, count_keys, fingerprints, map_texts
 
 #: The regression is fitted on at most so many labelled documents of either class, those whose id hashes lowest.
 MAX_TRAINING_ROWS = 6_000
@@ -207,10 +207,12 @@ def telling_features(words: Words, toxic: list[Texts], clean: list[Texts]) -> tu
         first = np.concatenate(([True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))[: len(keys)]
         return keys[first]
 
-    keys, in_toxic = np.unique(np.concatenate([present(t) for t in toxic] or [np.zeros(0, np.uint64)]), return_counts=True)
+    counted = [np.unique(present(t), return_counts=True) for t in toxic]
+    keys, at = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    in_toxic = np.bincount(at, np.concatenate([n for _, n in counted]), len(keys))
     n_toxic, n_clean = sum(map(len, toxic)), sum(map(len, clean))
     often = in_toxic >= max(3, n_toxic // 500)
-    keys, in_toxic = keys[often], in_toxic[often].astype(np.float64)
+    keys, in_toxic = keys[often], in_toxic[often]
     in_clean = np.zeros(len(keys))
     for texts in clean if len(keys) else []:
         found = present(texts)
@@ -261,10 +263,10 @@ def train(documents: DataFrame, labels: DataFrame, label: str, use: Column, doc_
     table = rows.select("id", "text", "y").toArrow().sort_by("id")
     groups: dict[int, list[Texts]] = {0: [], 1: []}
     seen: set[str] = set()
-    for y, blocks in groups.items():
+    for y, group in groups.items():
         texts = [t for t, label_ in zip(table["text"].to_pylist(), table["y"].to_pylist()) if label_ == y and not (t in seen or seen.add(t))]
-        blocks.extend(as_texts(pa.array(texts[i : i + 500], pa.large_string())) for i in range(0, len(texts), 500))
-    sizes = {y: sum(map(len, blocks)) for y, blocks in groups.items()}
+        group.extend(part for _, part in blocks([pa.record_batch({"text": pa.array(texts, pa.large_string())})], "text"))
+    sizes = {y: sum(map(len, group)) for y, group in groups.items()}
     share = totals.get(1, 0) / max(sum(totals.values()), 1)
     if not (sizes[0] and sizes[1]):
         base = np.log(min(max(share, 0.01), 0.99) / (1 - min(max(share, 0.01), 0.99)))
