@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+#: Text that Spark sends to Python at once; a packing shard is no larger than that.
+BATCH_BYTES = 5 << 20
 BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
@@ -35,7 +37,7 @@ def _powers(base: int, size: int) -> np.ndarray:
         known = np.full(max(size, BLOCK_BYTES + 2), base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if size <= 8 * BLOCK_BYTES:
+        if size <= 2 * BLOCK_BYTES:
             _POWERS[base] = known
     return known[:size]
 
@@ -181,7 +183,7 @@ def bound_batches(spark: SparkSession) -> None:
     Its default is a number of rows, whose memory grows with the length of the texts.
     """
     if spark.conf.get(BATCH_CONF, None) is None:
-        spark.conf.set(BATCH_CONF, str(6 * BLOCK_BYTES))
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
 
 
 def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
