@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
-from rulepipe.llm.arrays import BYTE_VALUES, LOWER, VISIBLE_BYTES, Spans, Texts, as_texts, blocks, byte_class, count_keys, fingerprints, map_texts
+from rulepipe.llm.arrays import BYTE_VALUES, LOWER, VISIBLE_BYTES, Spans, Texts, as_texts, byte_class, count_keys, fingerprints, lists, map_texts
+from rulepipe.storage import run_folder
 
 #: The regression is fitted on at most so many labelled documents of either class, those whose id hashes lowest.
 MAX_TRAINING_ROWS = 6_000
@@ -182,6 +183,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.base - use_table(self.words, self.keys, self.strong, texts) @ self.weights))
 
 
+def table_width(keys: np.ndarray) -> int:
+    """Columns of the table of uses."""
+    return len(USES) * len(keys) + len(TOGETHER) if len(keys) else 0
+
+
 def use_table(words: Words, keys: np.ndarray, strong: np.ndarray, texts: Texts) -> np.ndarray:
     """For each text and feature, which numbers of uses are reached."""
     if not len(keys):
@@ -197,50 +203,49 @@ def use_table(words: Words, keys: np.ndarray, strong: np.ndarray, texts: Texts)
     return np.concatenate([*(uses >= n for n in USES), *(together >= n for n in TOGETHER)], axis=1).astype(np.float64)
 
 
-def telling_features(words: Words, toxic: list[Texts], clean: list[Texts]) -> tuple[np.ndarray, np.ndarray]:
+def present(words: Words, texts: Texts) -> list[pa.Array]:
+    """The different features of each text."""
+    owners, keys = words.features(texts)
+    order = np.lexsort((keys, owners))
+    owners, keys = owners[order], keys[order]
+    first = np.concatenate(([True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))[: len(keys)]
+    return [lists(np.bincount(owners[first], minlength=len(texts)), pa.array(keys[first].view(np.int64)))]
+
+
+def telling_features(sample: DataFrame, words: Words, n_clean: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted fingerprints of the features whose presence says most about the class, and which are strong."""
+    found = map_texts(sample, lambda texts: present(words, texts), [StructField("features", ArrayType(LongType()))], keep=["y"])
+    counted = found.select("y", F.explode("features").alias("key")).groupBy("key").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean"))
+    p, q, both = F.col("toxic") / n_toxic, F.col("clean") / n_clean, (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
 
-    def present(texts: Texts) -> np.ndarray:
-        owners, keys = words.features(texts)
-        order = np.lexsort((keys, owners))
-        owners, keys = owners[order], keys[order]
-        first = np.concatenate(([True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])))[: len(keys)]
-        return keys[first]
-
-    counted = [np.unique(present(t), return_counts=True) for t in toxic]
-    keys, at = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
-    in_toxic = np.bincount(at, np.concatenate([n for _, n in counted]), len(keys))
-    n_toxic, n_clean = sum(map(len, toxic)), sum(map(len, clean))
-    often = in_toxic >= max(3, n_toxic // 500)
-    keys, in_toxic = keys[often], in_toxic[often]
-    in_clean = np.zeros(len(keys))
-    for texts in clean if len(keys) else []:
-        found = present(texts)
-        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-        in_clean += np.bincount(at[keys[at] == found], minlength=len(keys))
-    p, q, all_ = in_toxic / n_toxic, in_clean / max(n_clean, 1), (in_toxic + in_clean) / (n_toxic + n_clean)
-
-    def entropy(x: np.ndarray, share: np.ndarray) -> np.ndarray:
-        share = np.clip(share, 1e-9, 1 - 1e-9)
-        return x * np.log(share) + (1 - x) * np.log(1 - share)
-
-    gain = n_toxic * (entropy(p, p) - entropy(p, all_)) + n_clean * (entropy(q, q) - entropy(q, all_))
-    gain[p <= q] = 0
-    best = np.argsort(-gain, kind="stable")[:MAX_FEATURES]
-    best = np.sort(best[gain[best] > 5])
-    return keys[best], p[best] > STRONG * (in_clean[best] + 0.5) / max(n_clean, 1)
+    def fit(x: Column, share: Column) -> Column:
+        share = F.greatest(F.least(share, F.lit(1 - 1e-9)), F.lit(1e-9))
+        return x * F.log(share) + (1 - x) * F.log(1 - share)
+
+    gain = n_toxic * (fit(p, p) - fit(p, both)) + n_clean * (fit(q, q) - fit(q, both))
+    often = counted.where((F.col("toxic") >= max(3, n_toxic // 500)) & (p > q)).withColumn("gain", gain).where("gain > 5")
+    best = often.orderBy(F.desc("gain"), "key").limit(MAX_FEATURES).collect()
+    keys = np.array([row["key"] for row in best], np.int64).view(np.uint64)
+    strong = np.array([row["toxic"] / n_toxic > STRONG * (row["clean"] + 0.5) / n_clean for row in best], bool)
+    order = np.argsort(keys)
+    return keys[order], strong[order]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> tuple[np.ndarray, float]:
-    """Weighted logistic regression by Newton's method; the intercept is not shrunk."""
-    x = np.concatenate((x, np.ones((len(x), 1))), axis=1)
-    penalty = np.full(x.shape[1], ridge)
+    """Weighted logistic regression by Newton's method; the intercept is not shrunk.
+
+    `x` holds truth values, of which a thousand rows at a time are turned into numbers.
+    """
+    penalty = np.full(x.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (y - p)) - penalty * w
-        curve = (x * (weight * p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        slope, curve = -penalty * w, np.diag(penalty)
+        for at in range(0, len(x), 1000):
+            rows = np.concatenate((x[at : at + 1000], np.ones((len(x[at : at + 1000]), 1))), axis=1)
+            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+            slope += rows.T @ (weight[at : at + 1000] * (y[at : at + 1000] - p))
+            curve += (rows * (weight[at : at + 1000] * p * (1 - p) + 1e-6)[:, None]).T @ rows
         w += np.linalg.solve(curve, slope)
     return w[:-1], float(w[-1])
 
@@ -250,32 +255,34 @@ def train(documents: DataFrame, labels: DataFrame, label: str, use: Column, doc_
 
     The sample holds at most `max_rows` documents of either class that `use` (over the labels) allows;
     the classes keep their true weights. Repeated texts count once. Without toxic or without clean
-    examples, every document gets the same score.
+    examples, every document gets the same score. The driver gets a few bits per document of the
+    sample, never its text.
     """
+    spark = documents.sparkSession
     words = Words(character_model(documents, text))
     allowed = labels.where(use & F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("y"))
     totals = {row["y"]: row["count"] for row in allowed.groupBy("y").count().collect()}
-    sample = None
-    for y in (0, 1):
-        chosen = allowed.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(max_rows)
-        sample = chosen if sample is None else sample.union(chosen)
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull()).join(F.broadcast(sample), "id")
-    table = rows.select("id", "text", "y").toArrow().sort_by("id")
-    groups: dict[int, list[Texts]] = {0: [], 1: []}
-    seen: set[str] = set()
-    for y, group in groups.items():
-        texts = [t for t, label_ in zip(table["text"].to_pylist(), table["y"].to_pylist()) if label_ == y and not (t in seen or seen.add(t))]
-        group.extend(part for _, part in blocks([pa.record_batch({"text": pa.array(texts, pa.large_string())})], "text"))
-    sizes = {y: sum(map(len, group)) for y, group in groups.items()}
     share = totals.get(1, 0) / max(sum(totals.values()), 1)
-    if not (sizes[0] and sizes[1]):
-        base = np.log(min(max(share, 0.01), 0.99) / (1 - min(max(share, 0.01), 0.99)))
-        return ToxicityModel(words, np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0), float(base))
-    keys, strong = telling_features(words, groups[1], groups[0])
-    x = np.concatenate([use_table(words, keys, strong, t) for y in (0, 1) for t in groups[y]])
-    y = np.repeat([0.0, 1.0], [sizes[0], sizes[1]])
+    chosen = [allowed.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(max_rows) for y in (0, 1)]
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    written = run_folder(spark, "toxicity-sample")
+    texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").groupBy("text").agg(F.min("y").alias("y")).write.parquet(written)
+    sample = spark.read.parquet(written)
+    sizes = {row["y"]: row["count"] for row in sample.groupBy("y").count().collect()}
+    if len(sizes) < 2:
+        share = min(max(share, 0.01), 0.99)
+        return ToxicityModel(words, np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0), float(np.log(share / (1 - share))))
+    keys, strong = telling_features(sample, words, sizes[0], sizes[1])
+
+    def uses(texts: Texts) -> list[pa.Array]:
+        return [pa.array([row.tobytes() for row in np.packbits(use_table(words, keys, strong, texts) > 0, axis=1)], pa.binary())]
+
+    table = map_texts(sample, uses, [StructField("uses", BinaryType())], keep=["y"]).toArrow().sort_by([("y", "ascending"), ("uses", "ascending")])
+    bits = np.frombuffer(b"".join(table["uses"].to_pylist()), np.uint8).reshape(len(table), -(-table_width(keys) // 8))
+    x = np.unpackbits(bits, axis=1, count=table_width(keys)).astype(bool)
+    y = table["y"].to_numpy()
     true = np.array([1 - share, share]) * len(y) / np.array([sizes[0], sizes[1]])
-    weights, base = fit_logistic(x, y, true[y.astype(int)])
+    weights, base = fit_logistic(x, y, true[y])
     return ToxicityModel(words, keys, strong, weights, base)
 
 
