@@ -200,7 +200,10 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     map_texts(named, sign, FIELDS, keep=["id"]).write.parquet(signed)
     signatures_ = spark.read.parquet(signed)
 
-    contents = signatures_.groupBy("content").agg(F.min("id").alias("copy_of"))
+    # read back from files, its rows are dealt anew for the join, which lets Spark split a large group of copies
+    firsts = run_folder(spark, "near-duplicate-contents")
+    signatures_.groupBy("content").agg(F.min("id").alias("copy_of")).write.parquet(firsts)
+    contents = spark.read.parquet(firsts)
     copies = signatures_.select("id", "content").join(contents, "content").select("id", "copy_of")
     originals = signatures_.join(contents.select(F.col("copy_of").alias("id"), "content"), ["id", "content"], "left_semi").dropDuplicates(["id"])
     banded = originals.select("id", "n_shingles", F.posexplode("bands").alias("band", "key")).select(F.xxhash64("band", "key").alias("key"), "id", "n_shingles")
