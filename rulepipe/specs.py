@@ -15,6 +15,8 @@ class DatasetSpec:
 
     kind: 'HIVE' (catalog table or Spark SQL), 'HDFS' (files) or 'MARIADB' (JDBC).
     Reading applies, in order: partition_filter, latest version, row_filter, select_cols.
+    A database table or query is read in num_partitions ranges of its numeric partition_column, or in
+    one task if it has none.
     """
 
     name: str
@@ -30,6 +32,8 @@ class DatasetSpec:
     query: str | None = None
     version_col: str = "version_key"
     merge_schema: bool = False
+    partition_column: str | None = None
+    num_partitions: int = 8
     options: tuple[tuple[str, str], ...] = ()
 
 

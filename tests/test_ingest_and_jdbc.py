@@ -7,7 +7,8 @@ from rulepipe.plans.ingest import load_snapshot_file
 from rulepipe.sinks.jdbc import append_jdbc, replace_jdbc_table
 from rulepipe.sinks.target import write_target
 from rulepipe.sources.jdbc import JdbcConnection, read_jdbc_query, read_jdbc_table
-from rulepipe.specs import TargetSpec
+from rulepipe.sources.dataset import read_dataset
+from rulepipe.specs import DatasetSpec, TargetSpec
 from rulepipe.streaming.incremental import ingest_available, read_target
 
 HEADER = (
@@ -30,6 +31,18 @@ def test_parallel_jdbc_read_keeps_every_row_at_bounds_and_null_keys(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
+def test_configured_database_datasets_are_read_in_parallel(spark):
+    conn = derby()
+    rows = [(i, f"n{i}") for i in range(1, 41)] + [(None, "nokey")]
+    replace_jdbc_table(spark.createDataFrame(rows, "id bigint, name string"), conn, "items")
+    whole = DatasetSpec("items", "MARIADB", table="items", partition_column="id", num_partitions=4)
+    asked = DatasetSpec("few", "MARIADB", query='SELECT * FROM items WHERE "id" > {least}', partition_column="id", num_partitions=3)
+    for spec, parts, expected in ((whole, 4, rows), (asked, 3, rows[10:40])):
+        back = read_dataset(spark, spec, {"least": 10}, jdbc=conn)
+        assert back.rdd.getNumPartitions() == parts
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_jdbc_query_binds_parameters_as_literals(spark):
     conn = derby()
     df = spark.createDataFrame([(1, "a'b"), (2, "c")], "id bigint, name string")
@@ -64,7 +77,8 @@ def test_pivot_null_value_gets_a_null_column(spark):
 def test_validated_load_splits_rows(spark, scratch):
     raw = os.path.join(scratch, "raw")
     os.makedirs(raw)
-    # Made-up rows for the test: valid, bad stamp, non-integer id, pd given in percent, empty fields.
+    # Made-up rows for the test: valid, bad stamp, non-integer id, pd given in percent, empty fields, pd that
+    # is no number, unreadable maturity alone, too few fields.
     lines = [
         HEADER,
         "1,2,Power,20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,0.01,0.4,A,2030-01-01,Y,2025-02-01T00:00:00.000000Z,",
@@ -72,13 +86,16 @@ def test_validated_load_splits_rows(spark, scratch):
         "3.5,2,Power,20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,0.01,0.4,A,2030-01-01,Y,2025-02-01T00:00:00.000000Z,",
         "4,2,Power,20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,45,0.4,A,2030-01-01,Y,2025-02-01T00:00:00.000000Z,",
         "5,,,20250131221405118204,2025-01-31,B,,,,,,,,,,,,",
+        '6,2,"Power",20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,n/a,0.4,A,2030-01-01,Y,2025-02-01T02:00:00+02:00,"a, ""b"""',
+        "7,2,Power,20250131221405118204,2025-01-31,B,S,DE,EUR,10.5,1,0.01,0.4,A,31.12.2030,Y,2025-02-01T02:00:00+02:00,",
+        "8,2,Power,20250131221405118204,2025-01-31",
     ]
     with open(os.path.join(raw, "part.csv"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     res = load_snapshot_file(spark, raw, os.path.join(scratch, "ok"), os.path.join(scratch, "bad"))
-    assert sorted(r.facility_id for r in res.valid.collect()) == [1, 5]
+    assert sorted((r.facility_id, str(r.maturity_date)) for r in res.valid.collect()) == [(1, "2030-01-01"), (5, "None"), (7, "None")]
     bad = res.quarantined.collect()
-    assert len(bad) == 3 and all(r.reason and r.raw_text for r in bad)
+    assert sorted(r.raw_text for r in bad) == sorted([*lines[2:5], lines[6], lines[8]]) and all(r.reason for r in bad)
     assert os.path.isdir(os.path.join(scratch, "ok", "version_key=20250131221405118204"))
 
 
