@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepipe.functions.risk import (
+    DEFAULT_LGD,
     MODELS,
     clean_code,
     exposure_at_default,
@@ -26,6 +27,7 @@ from rulepipe.functions.risk import (
     model_code,
     stressed_lgd,
     stressed_pd,
+    valid_pd,
     version_instant,
 )
 from rulepipe.operators.sizing import checked_broadcast
@@ -591,3 +593,61 @@ def sector_carbon_exposure(
         F.sum("drawn_usd").alias("drawn_usd"),
         F.sum(F.col("drawn_usd") * F.col("intensity")).alias("financed_tco2e"),
     )
+
+
+def rating_pd_bands(exposures: DataFrame, bands: DataFrame) -> DataFrame:
+    """How each load's default probabilities lie to the band of their rating grade.
+
+    One row per load and grade; blank, missing and unknown ratings have a NULL grade. Each distinct
+    facility row counts as invalid (no probability between 0 and 1), unrated, below, within or above.
+    """
+    rows = distinct_rows(exposures.select("facility_id", "as_of_date", "version_key", "rating", "pd"))
+    graded = rows.join(bands.select("grade", "pd_lower", "pd_upper"), clean_code("rating") == F.col("grade"), "left")
+    pd, low, high = valid_pd(), F.col("pd_lower"), F.col("pd_upper")
+    place = (
+        F.when(pd.isNull(), "invalid").when(F.col("grade").isNull(), "unrated").when(pd <= low, "below").when(pd > high, "above").otherwise("within")
+    )
+    return graded.withColumn("place", place).groupBy("version_key", "grade", "pd_lower", "pd_upper").agg(
+        F.count(F.lit(1)).alias("facility_rows"),
+        *[F.count_if(F.col("place") == name).alias(name) for name in ("invalid", "unrated", "below", "within", "above")],
+        F.min(pd).alias("lowest_pd"),
+        F.max(pd).alias("highest_pd"),
+    )
+
+
+def expected_loss_bridge(exposures: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """What moved each model's expected loss (USD) between the two latest business dates.
+
+    The opening loss plus the effects of new and closed facilities, exposure, default probability and
+    loss given default is the closing loss. Effects are taken in that order, each with the later ones
+    still at their old value. Both dates use the fixings of the later one, so currencies have no effect.
+    """
+    dates = [r[0] for r in exposures.select("as_of_date").distinct().orderBy(F.desc("as_of_date")).limit(2).collect()]
+    new_date, old_date = (*dates, None, None)[:2]
+    rates = fixings(fx_rates).where(F.col("rate_date") <= F.lit(new_date)).groupBy(clean_code("currency").alias("__ccy")).agg(
+        F.max_by("usd_rate", "rate_date").alias("usd_rate")
+    )
+    rows = exposures.where(F.col("as_of_date").isin(dates) & is_active()).withColumn("__ccy", clean_code("currency")).join(rates, "__ccy", "left")
+    state = F.struct(
+        model_code().alias("model"),
+        (exposure_at_default().cast("double") * F.coalesce("usd_rate", F.lit(0.0))).alias("e"),
+        F.coalesce(valid_pd(), F.lit(0.0)).alias("p"),
+        F.coalesce("lgd", F.lit(DEFAULT_LGD)).alias("l"),
+    )
+    # a facility's rows of one date are copies, so the greatest is any of them
+    both = rows.groupBy("facility_id").agg(
+        *[F.max(F.when(F.col("as_of_date") == F.lit(date), state)).alias(name) for name, date in (("old", old_date), ("new", new_date))]
+    )
+    old, new = F.col("old"), F.col("new")
+    opening, closing = old["e"] * old["p"] * old["l"], new["e"] * new["p"] * new["l"]
+    parts = {
+        "opening": opening,
+        "new_facilities": F.when(old.isNull(), closing),
+        "closed_facilities": F.when(new.isNull(), -opening),
+        "exposure_effect": (new["e"] - old["e"]) * old["p"] * old["l"],
+        "pd_effect": new["e"] * (new["p"] - old["p"]) * old["l"],
+        "lgd_effect": new["e"] * new["p"] * (new["l"] - old["l"]),
+        "closing": closing,
+    }
+    model = F.when(new.isNotNull(), new["model"]).otherwise(old["model"])
+    return both.groupBy(model.alias("model")).agg(*[F.coalesce(F.sum(x), F.lit(0.0)).alias(name) for name, x in parts.items()])

@@ -335,3 +335,48 @@ SELECT s.carbon_band, pb.sector_code, sum(pb.facilities) AS facilities, count(pb
 FROM pb LEFT JOIN a ON pb.borrower_id = a.borrower_id LEFT JOIN sectors s ON pb.sector_code = s.sector_code
 GROUP BY 1, 2
 """
+
+
+def rating_pd_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rating_pd_bands(table(spark, folder, "exposures"), table(spark, folder, "rating_bands"))
+
+
+RATING_PD_BANDS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM exposures),
+r AS (SELECT version_key, grade, pd_lower, pd_upper, CASE WHEN pd >= 0 AND pd <= 1 THEN pd END AS pd
+      FROM e LEFT JOIN rating_bands ON upper(trim(rating)) = grade)
+SELECT version_key, grade, pd_lower, pd_upper, count(*) AS facility_rows,
+       count(*) FILTER (pd IS NULL) AS invalid,
+       count(*) FILTER (pd IS NOT NULL AND grade IS NULL) AS unrated,
+       count(*) FILTER (pd <= pd_lower) AS below,
+       count(*) FILTER (pd > pd_lower AND pd <= pd_upper) AS within,
+       count(*) FILTER (pd > pd_lower AND pd > pd_upper) AS above,
+       min(pd) AS lowest_pd, max(pd) AS highest_pd
+FROM r GROUP BY ALL
+"""
+
+
+def expected_loss_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return A.expected_loss_bridge(table(spark, folder, "exposures"), table(spark, folder, "fx_rates"))
+
+
+EXPECTED_LOSS_BRIDGE_SQL = """
+WITH d AS (SELECT max(as_of_date) AS d2, (SELECT max(as_of_date) FROM exposures WHERE as_of_date < (SELECT max(as_of_date) FROM exposures)) AS d1 FROM exposures),
+fx AS (SELECT currency, arg_max(usd_rate, rate_date) AS rate FROM fx_rates, d WHERE rate_date <= d2 GROUP BY currency),
+e AS (SELECT DISTINCT * FROM exposures WHERE is_active IN ('Y', 'y')),
+x AS (SELECT facility_id, as_of_date, upper(trim(stress_test_model)) AS model,
+             CAST(coalesce(exposure_amount, 0) + 0.5 * coalesce(undrawn_amount, 0) AS DOUBLE) * coalesce(rate, 0) AS e,
+             CASE WHEN pd >= 0 AND pd <= 1 THEN pd ELSE 0 END AS p, coalesce(lgd, 0.45) AS l
+      FROM e LEFT JOIN fx ON upper(trim(e.currency)) = fx.currency),
+o AS (SELECT x.* FROM x, d WHERE as_of_date = d1),
+n AS (SELECT x.* FROM x, d WHERE as_of_date = d2)
+SELECT CASE WHEN n.facility_id IS NULL THEN o.model ELSE n.model END AS model,
+       coalesce(sum(o.e * o.p * o.l), 0) AS opening,
+       coalesce(sum(n.e * n.p * n.l) FILTER (o.facility_id IS NULL), 0) AS new_facilities,
+       coalesce(-sum(o.e * o.p * o.l) FILTER (n.facility_id IS NULL), 0) AS closed_facilities,
+       coalesce(sum((n.e - o.e) * o.p * o.l), 0) AS exposure_effect,
+       coalesce(sum(n.e * (n.p - o.p) * o.l), 0) AS pd_effect,
+       coalesce(sum(n.e * n.p * (n.l - o.l)), 0) AS lgd_effect,
+       coalesce(sum(n.e * n.p * n.l), 0) AS closing
+FROM o FULL JOIN n ON o.facility_id = n.facility_id GROUP BY 1
+"""

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "exposures", "borrowers", "collateral", "scenario_factors", "fx_rates", "sectors",
+    "exposures", "borrowers", "collateral", "scenario_factors", "fx_rates", "sectors", "rating_bands",
     "dataset_config", "job_config", "join_config", "rule_config",
 )
 
