@@ -8,19 +8,21 @@ agree in a slot with the probability of their weighted Jaccard similarity.
 Slots are joined to bands, and documents that share a band meet in a bucket. There they are compared
 by their true multiset overlap with one leader, the document that shares most bands with others: of
 many edited copies that is the original or the copy closest to it. So a bucket of any size costs one
-comparison per document. The few that are unlike their leader are compared with the next one, and
-with each other where their signatures agree well enough.
+comparison per document. Where a bucket still holds several classes, the signatures of all pairs across
+them are compared, and the texts of those that agree well enough, nearest first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField
 
-from rulepipe.llm.arrays import BYTE_VALUES, Texts, as_texts, fingerprints, lists, map_texts, mix, windows
+from rulepipe.llm.arrays import BYTE_VALUES, Texts, as_texts, bound_batches, fingerprints, lists, map_texts, mix, windows
 from rulepipe.llm.components import components
 from rulepipe.storage import run_folder, shared_root
 
@@ -30,8 +32,12 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 SLOTS = BANDS * ROWS
 #: Signatures of two documents at the wanted similarity agree in a share of slots at most so far below it,
-#: but for one pair in a thousand (three standard deviations).
-MARGIN = 0.1
+#: but for one pair in some hundred thousand (four and a half standard deviations).
+MARGIN = 0.15
+#: Members of a bucket whose signatures are compared at once.
+MEETING = 1000
+#: A stray's texts are first compared with so many others of a block, then with eight times as many while any are left.
+NEAREST = 8
 FIELDS = [
     StructField("content", StringType()),
     StructField("n_shingles", LongType()),
@@ -142,47 +148,90 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_texts(joined, split, [StructField("similarity", DoubleType())], keep=["a", "b"], beside="cut")
 
 
-def agreeing_pairs(strays: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) within a bucket whose signatures agree in at least a share `least` of their slots."""
-
-    def match(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        slots = np.frombuffer(b"".join(table["slots"].to_pylist()), np.uint8).reshape(len(ids), SLOTS)
-        found = [np.zeros((2, 0), np.int64)]
-        for i in range(len(ids) - 1):
-            near = np.flatnonzero((slots[i + 1 :] == slots[i]).mean(axis=1) >= least) + i + 1
-            found.append(np.stack((np.full(len(near), i), near)))
-        a, b = ids[np.concatenate(found, axis=1)]
-        return pa.table({"a": a, "b": b})
+def agreeing_pairs(blocks_: DataFrame, kind: str, similarity: float, most: int) -> DataFrame:
+    """(a, b, more) for documents of different classes in `strays` and `held`, two lists in each row, that could be similar.
 
-    kind = strays.schema["id"].dataType.simpleString()
-    return strays.groupBy("key").applyInArrow(match, f"a {kind}, b {kind}").where("a <> b").distinct()
+    Sizes and signatures tell. A stray gets the `most` of a list that agree best; `more` says that others were left.
+    """
+    least = int(np.ceil((similarity - MARGIN) * SLOTS))
+
+    def parts(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        slots = np.frombuffer(b"".join(rows.field("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+        return rows.field("class").to_numpy(), rows.field("n_shingles").to_numpy(), slots
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strays, held in zip(batch.column("strays"), batch.column("held")):
+                classes, sizes, slots = parts(held.values)
+                slots = np.ascontiguousarray(slots.T)
+                one, other, more = [], [], []
+                for i, (own, size, signature) in enumerate(zip(*parts(strays.values))):
+                    agree = (slots == signature[:, None]).sum(axis=0, dtype=np.uint8)
+                    near = np.flatnonzero((agree >= least) & (classes != own) & (np.minimum(sizes, size) >= similarity * np.maximum(sizes, size)))
+                    best = near[np.argsort(-agree[near].astype(np.int64), kind="stable")[:most]]
+                    one.append(np.full(len(best), i))
+                    other.append(best)
+                    more.append(np.full(len(best), len(near) > most))
+                a, b = (rows.values.field("id").take(pa.array(np.concatenate(at))) for rows, at in ((strays, one), (held, other)))
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([a, b, pa.array(np.concatenate(more))], names=["a", "b", "more"])
+
+    bound_batches(blocks_.sparkSession)
+    return blocks_.select("strays", "held").mapInArrow(run, f"a {kind}, b {kind}, more boolean")
+
+
+def open_pairs(members: DataFrame, signatures_: DataFrame, classes: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Pairs (a, b, more) that share a bucket but no class and could be similar, as `agreeing_pairs` finds them.
+
+    One of such a pair is outside the bucket's largest class. These strays meet all members of the
+    bucket, a block at a time, so that the work on a large bucket is shared by many tasks.
+    """
+    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
+    counted = placed.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
+    largest = counted.agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    parts = F.ceil(F.col("n") / MEETING)
+    rows = placed.join(largest.select("key", "largest"), "key").join(signatures_, "id").select(
+        "key",
+        F.pmod(F.xxhash64("id"), parts).alias("part"),
+        parts.alias("parts"),
+        (F.col("class") != F.col("largest.class")).alias("stray"),
+        F.struct("id", F.xxhash64("class").alias("class"), "n_shingles", "slots").alias("member"),
+    ).checkpoint()
+    held = rows.groupBy("key", "part").agg(F.collect_list("member").alias("held"))
+    strays = rows.where("stray").groupBy("key", "part", "parts").agg(F.collect_list("member").alias("strays"))
+    everywhere = strays.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "strays")
+    found = agreeing_pairs(everywhere.join(held, ["key", "part"]), members.schema["id"].dataType.simpleString(), similarity, most)
+    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
 
 
 def link_buckets(members: DataFrame, signatures_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) of similar documents within buckets; `members` has (key, id, n_shingles, n), n being the bucket's size."""
-    known = members.join(members.groupBy("id").agg(F.sum("n").alias("shared")), "id").select("key", "id", "n_shingles", "shared")
-    rank = F.struct("shared", F.col("id").alias("b"), F.col("n_shingles").alias("size"))
-    leaders = known.groupBy("key").agg(F.max(rank).alias("first")).checkpoint()
-
-    def meet(rows: DataFrame, which: DataFrame) -> DataFrame:
-        return rows.select("key", "id", "n_shingles").join(which, "key").select("key", "id", "n_shingles", "leader.b", "leader.size").where("id <> b")
+    """Links (a, b) that join all similar documents within buckets; `members` has (key, id, n_shingles, n), n being the bucket's size.
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        # two multisets can't be more alike than their sizes
-        close = F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size")
-        return pairs.where(close).select(F.col("id").alias("a"), "b").distinct()
+    In the end, two documents of a bucket are in one class, or were compared, or their sizes or
+    signatures rule out that they are similar.
+    """
+    spark = members.sparkSession
+    known = members.join(members.groupBy("id").agg(F.sum("n").alias("shared")), "id").select("key", "id", "n_shingles", "shared")
+    leaders = known.groupBy("key").agg(F.max(F.struct("shared", F.col("id").alias("b"), F.col("n_shingles").alias("size"))).alias("leader"))
+    met = known.join(leaders, "key").select("id", "n_shingles", "leader.b", "leader.size").where("id <> b")
+    # two multisets can't be more alike than their sizes
+    close = met.where(F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
 
-    met = meet(known, leaders.select("key", F.col("first").alias("leader")))
-    links = linked(alike(met))
-    strays = met.join(links.withColumnRenamed("a", "id"), ["id", "b"], "left_anti").select("key", "id", "n_shingles").checkpoint()
-    others = known.join(leaders, "key").where(F.col("id") != F.col("first.b")).join(strays.select("key").distinct(), "key", "left_semi")
-    next_leaders = others.groupBy("key").agg(F.max(rank).alias("leader"))
-    among = agreeing_pairs(strays.join(signatures_.select("id", "slots"), "id"), similarity - MARGIN)
-    return links.union(linked(alike(meet(strays, next_leaders)).union(among).distinct()))
+    links = linked(close.select(F.col("id").alias("a"), "b").distinct(), texts)
+    most = NEAREST
+    while True:
+        # read back from files, whose size Spark knows: a short list is sent to the texts, which then stay in place
+        listed = run_folder(spark, "near-duplicate-pairs")
+        open_pairs(members, signatures_, components(links), similarity, most).write.parquet(listed)
+        pairs = spark.read.parquet(listed)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        links = links.union(linked(pairs.select("a", "b"), texts.join(ids, "id", "left_semi")))
+        if pairs.where("more").isEmpty():
+            return links
+        most *= 8
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

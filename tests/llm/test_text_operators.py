@@ -91,6 +91,23 @@ def test_near_duplicates(documents, no_documents):
     assert kept.columns == documents.columns and kept.count() == len(found) - len(grouped)
 
 
+def test_every_document_of_a_bucket_finds_its_likes(spark):
+    base = [f"w{i}" for i in range(200)]
+
+    def edited(*places):
+        return " ".join(f"x{i}" if any(at <= i < at + 14 for at in places) else w for i, w in enumerate(base))
+
+    # 40 leads the bucket, 24 comes next; 1 is like 2 alone, which is like 40; 5 to 24 are like each other alone
+    other = [f"v{i}" for i in range(200)]
+    made = {1: edited(20, 60), 2: edited(20), 3: edited(120), 40: edited(), **{i: " ".join([*other[:-1], f"y{i}"]) for i in range(5, 25)}}
+    texts = spark.createDataFrame(list(made.items()), "id long, text string")
+    signed = near_duplicates.map_texts(texts, near_duplicates.sign, near_duplicates.FIELDS, keep=["id"])
+    members = signed.select(F.lit(1).cast("long").alias("key"), "id", "n_shingles", F.lit(len(made)).cast("long").alias("n"))
+    links = near_duplicates.link_buckets(members, signed.select("id", "slots"), texts, 0.8)
+    found = {r.node: r.component for r in components.components(links).collect()}
+    assert found == {**dict.fromkeys((1, 2, 3, 40), 1), **dict.fromkeys(range(5, 25), 5)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5), (3, 2)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
