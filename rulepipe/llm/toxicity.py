@@ -1,7 +1,7 @@
 """Toxicity scores that see through disguised words.
 
-Writers hide words behind digits and signs (`m0ron`), gaps (`m o r o n`) and stretched letters
-(`mooooron`). A noisy-channel model undoes that: each character of a suspicious string could stand for
+Writers hide words behind digits and signs (`m0ron`), gaps (`m o r o n`) and repeated letters
+(`mooron`). A noisy-channel model undoes that: each character of a suspicious string could stand for
 certain letters or for nothing, and a Viterbi search picks the reading that a character language
 model, counted over the whole corpus, finds most likely. The restored words are scored with the rest.
 
@@ -11,6 +11,7 @@ best tell labelled toxic documents from clean ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -42,6 +43,10 @@ PLAIN_LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A))
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SEPARATORS = ".-_*~'"
 INSIDE = np.isin(np.arange(256), [ord(c) for c in [*DISGUISES, *SEPARATORS]])
+SIGNS = np.isin(np.arange(256), [ord(c) for c in DISGUISES])
+#: Punctuation before and after words.
+OPENING, CLOSING = "\"'([{", ".,;:!?*#%&)]}\"'"
+PUNCTUATION = np.isin(np.arange(256), [ord(c) for c in OPENING + CLOSING])
 #: Log-probabilities of the channel: a sign stands for one of its letters, a sign or a repeated letter for nothing.
 AS_LETTER, AS_NOTHING, AS_REPEAT = -0.7, -14.0, -1.5
 ALPHABET = 28  # word boundary, a to z, any other letter
@@ -79,8 +84,11 @@ def character_model(documents: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore(disguised: str, model: np.ndarray) -> str:
-    """The most likely letters behind a string, by a Viterbi search over the two letters written last."""
+def restore(disguised: str, model: np.ndarray, several: bool = False) -> str:
+    """The most likely letters behind a string, by a Viterbi search over the two letters written last.
+
+    With `several`, a gap may also stand for the end of a word.
+    """
     states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for character in disguised.lower():
         options = DISGUISES.get(character, "" if character in SEPARATORS or not character.isalpha() else character)
@@ -92,43 +100,52 @@ def restore(disguised: str, model: np.ndarray) -> str:
                 ways.append((score + AS_REPEAT, ""))
             elif not plain:
                 ways.append((score + (AS_NOTHING if options else 0.0), ""))
+            if several and one and character.isspace():
+                ways.append((score, " "))
             for total, letter in ways:
                 state = (two, one)
                 if letter:
-                    code = ord(letter) - 0x60 if "a" <= letter <= "z" else ALPHABET - 1
-                    total, state = total + float(model[two, one, code]), (one, code)
+                    code = 0 if letter == " " else ord(letter) - 0x60 if "a" <= letter <= "z" else ALPHABET - 1
+                    total, state = total + float(model[two, one, code]), (one if code else 0, code)
                 if state not in following or total > following[state][0]:
                     following[state] = (total, word + letter)
         states = following
     return max((score + float(model[two, one, 0]), word) for (two, one), (score, word) in states.items())[1]
 
 
-def suspicious(texts: Texts) -> tuple[list[str], np.ndarray]:
-    """Strings that may hide a word, and their text numbers.
+def suspicious(texts: Texts) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Different strings that may hide a word; for each place of one, its number and its text's.
 
-    These are words with a sign before a letter and some letter beside it, words with a letter three
-    times in a row, and runs of four or more single letters.
+    These are all strings with a letter and a sign, a digit or a repeated letter, and runs of three or
+    more single characters, a letter among them, with the punctuation around them.
     """
     data, tokens = texts.data, texts.spans(VISIBLE_BYTES)
     if not len(tokens):
-        return [], np.zeros(0, np.int64)
-    letter = PLAIN_LETTERS[data]
-    sign = np.flatnonzero(INSIDE[data[:-1]] & letter[1:])
-    low = LOWER[data]
-    stretched = np.flatnonzero(letter[:-2] & (low[:-2] == low[1:-1]) & (low[1:-1] == low[2:]))
-    letters = np.concatenate(([0], np.cumsum(letter)))
-    hit = np.unique(np.searchsorted(tokens.starts, np.concatenate((sign, stretched)), side="right") - 1)
-    hit = hit[letters[tokens.ends[hit]] - letters[tokens.starts[hit]] >= 2]
-    starts, ends = tokens.starts[hit], tokens.ends[hit]
-
-    single = (tokens.ends - tokens.starts == 1) & letter[tokens.starts]
-    edge = np.flatnonzero(np.diff(np.concatenate(([0], single.astype(np.int8), [0]))))
-    opens, closes = edge[::2], edge[1::2]
-    long_run = (closes - opens >= 4) & (tokens.owners[opens] == tokens.owners[closes - 1])
-    starts = np.concatenate((starts, tokens.starts[opens[long_run]]))
-    ends = np.concatenate((ends, tokens.ends[closes[long_run] - 1]))
+        return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def among(inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums = np.concatenate(([0], np.cumsum(inside)))
+        return sums[ends] - sums[starts]
+
+    letter, low = PLAIN_LETTERS[data], LOWER[data]
+    odd = INSIDE[data] | (data >= 0x30) & (data <= 0x39)
+    odd[1:] |= letter[1:] & (low[1:] == low[:-1])
+    letters = among(letter, tokens.starts, tokens.ends)
+    hit = (letters > 0) & (among(odd, tokens.starts, tokens.ends) > 0)
+
+    lengths = tokens.ends - tokens.starts
+    bare = lengths - among(PUNCTUATION[data], tokens.starts, tokens.ends)
+    single = (lengths == 1) & (letter | SIGNS[data])[tokens.starts] | (bare == 1) & (among(letter | SIGNS[data] & ~PUNCTUATION[data], tokens.starts, tokens.ends) == 1)
+    same_run = single[1:] & single[:-1] & (tokens.owners[1:] == tokens.owners[:-1])
+    opens = np.flatnonzero(single & ~np.concatenate(([False], same_run)))
+    closes = np.flatnonzero(single & ~np.concatenate((same_run, [False])))
+    long_run = (closes - opens >= 2) & (among(letter, tokens.starts[opens], tokens.ends[closes]) > 0)
+    starts = np.concatenate((tokens.starts[hit], tokens.starts[opens[long_run]]))
+    ends = np.concatenate((tokens.ends[hit], tokens.ends[closes[long_run]]))
     owners = np.searchsorted(texts.offsets, starts, side="right") - 1
-    return [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())], owners
+    _, chosen, same = np.unique(fingerprints(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
+    found = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+    return found, same, owners
 
 
 @dataclass(frozen=True)
@@ -139,21 +156,29 @@ class Words:
     known: dict[str, str] = field(default_factory=dict, compare=False)
 
     def _restored(self, disguised: str) -> str:
-        disguised = disguised.lstrip("\"'([{").rstrip(".,;:!?*#%&)]}\"'")
+        """The words behind a string that it does not show openly."""
+        disguised = disguised.lstrip(OPENING).rstrip(CLOSING).lower()
         if disguised not in self.known:
             if len(self.known) >= 100_000:
                 self.known.clear()
-            self.known[disguised] = restore(disguised, self.model)
+            readings = [restore(disguised, self.model)]
+            if len(disguised.split()) > 1:  # one spaced word, or several
+                readings.append(restore(disguised, self.model, several=True))
+            shown = set(re.findall(r"[^\W\d_]+", disguised))
+            self.known[disguised] = " ".join(dict.fromkeys(x for reading in readings for x in reading.split() if x not in shown))
         return self.known[disguised]
 
     def features(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Text number and fingerprint of each word and beginning."""
         owners, keys = self._of(lowered(texts.data), texts.spans(LETTERS))
-        hidden, hidden_owners = suspicious(texts)
+        hidden, same, places = suspicious(texts)
         if hidden:
             restored = as_texts(pa.array([self._restored(x) for x in hidden], pa.large_string()))
-            more_owners, more = self._of(restored.data, restored.spans(LETTERS))
-            owners, keys = np.concatenate((owners, hidden_owners[more_owners])), np.concatenate((keys, more))
+            string, more = self._of(restored.data, restored.spans(LETTERS))
+            counts = np.bincount(string, minlength=len(hidden))
+            here = counts[same]
+            at = np.repeat((np.cumsum(counts) - counts)[same] - (np.cumsum(here) - here), here) + np.arange(here.sum())
+            owners, keys = np.concatenate((owners, np.repeat(places, here))), np.concatenate((keys, more[np.argsort(string, kind="stable")][at]))
         return owners, keys
 
     @staticmethod

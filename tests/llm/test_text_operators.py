@@ -187,3 +187,15 @@ def test_disguised_words_are_restored(spark):
     model = toxicity.character_model(spark.createDataFrame([(text,)], "text string"))
     # spellings made up for the test
     assert [toxicity.restore(x, model) for x in ("m0r0n", "i d i o t", "1diot", "stuuuupid", "s.t.u.p.i.d")] == ["moron", "idiot", "idiot", "stupid", "stupid"]
+
+
+def test_scores_see_words_behind_every_disguise(spark):
+    text = " ".join(["moron", "idiot", "dumb", "hate", "you", "are", "a", "the", "more", "did"] * 20)
+    words = toxicity.Words(toxicity.character_model(spark.createDataFrame([(text,)], "text string")))
+
+    def found(text):
+        return set(words.features(toxicity.as_texts(toxicity.pa.array([text])))[1].tolist())
+
+    # spellings made up for the test
+    spelled = {"idio7": "idiot", "hat3": "hate", "so dum8!": "dumb", "m 0 r 0 n": "moron", "mooron": "moron", "an i d i o t.": "idiot", "a m o r o n": "moron"}
+    assert [x for x, word in spelled.items() if not found(word) <= found(x)] == []
