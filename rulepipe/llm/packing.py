@@ -1,6 +1,8 @@
 """Pack documents into training sequences, putting lexically close documents next to each other.
 
-Each task takes its documents shard by shard and builds a BM25 inverted index over the shard. A
+Documents are first dealt by a lexical key, the term that a weighted MinHash draws from those they
+share with others: the more rare terms two documents have in common, the likelier they meet. Each
+task then takes its documents shard by shard and builds a BM25 inverted index over the shard. A
 document that leaves its last sequence partly empty is the seed of that sequence: the index returns
 the closest documents not yet placed, and they fill it one after the other. What does not fit goes
 on in the next sequence, so no sequence but a shard's last ones has any room left, and those are cut
@@ -13,16 +15,24 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
-from rulepipe.llm.arrays import Spans, blocks, bound_batches
+from rulepipe.llm.arrays import BYTE_VALUES, Spans, Texts, as_texts, blocks, bound_batches, count_keys, fingerprints, mix
+from rulepipe.llm.tokens import pieces as text_pieces
 from rulepipe.llm.tokens import token_ids
+from rulepipe.storage import run_folder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
 SHARD_BYTES = 6 << 20
+#: Shards that one task packs.
+TASK_SHARDS = 4
+#: The corpus's document frequencies are counted in so many bins (as a power of two), by the terms' hashes.
+BIN_BITS = 20
 #: A seed asks for its terms that weigh most in it; each must occur in another document.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
@@ -32,14 +42,13 @@ FIELDS = [StructField(name, LongType()) for name in ("start", "length", "doc_tok
 class Bm25:
     """An inverted index over the terms of a shard's documents."""
 
-    def __init__(self, pieces: Spans, terms: np.ndarray) -> None:
+    def __init__(self, pieces: Spans, terms: np.ndarray, rarity: np.ndarray) -> None:
         n = len(pieces.counts)
         pairs, counts = np.unique(terms * n + pieces.owners, return_counts=True)
         term, document = pairs // n, pairs % n
         found_in = np.bincount(term, minlength=1)
         shared = found_in[term] > 1
         term, document, counts = term[shared], document[shared], counts[shared]
-        rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5))
         length = pieces.counts / max(pieces.counts.mean(), 1)
         self.weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length[document]))
         self.document, self.size = document, n
@@ -58,6 +67,87 @@ class Bm25:
         return np.bincount(np.concatenate([self.document[p] for p in postings]), np.concatenate([self.weight[p] for p in postings]), self.size)
 
 
+def term_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return fingerprints(BYTE_VALUES[texts.data], starts, ends)
+
+
+def bins(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+def document_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and bin of the different terms of each text."""
+    spans = text_pieces(texts)
+    pairs = np.unique((spans.owners << BIN_BITS) + bins(term_hashes(texts, spans.starts, spans.ends)))
+    return pairs >> BIN_BITS, pairs & ((1 << BIN_BITS) - 1)
+
+
+def corpus_rarity(documents: DataFrame, text: str) -> np.ndarray:
+    """The BM25 rarity of each bin's terms in all documents; 0 for terms of a single document."""
+    counted = count_keys(documents, document_terms, 1 << BIN_BITS, text).select("key", "count").toArrow()
+    found_in = np.zeros(1 << BIN_BITS)
+    found_in[counted["key"].to_numpy()] = counted["count"].to_numpy()
+    rarity = np.log1p((documents.count() - found_in + 0.5) / (found_in + 0.5))
+    return np.where(found_in > 1, rarity, 0).astype(np.float32)
+
+
+def lexical_keys(texts: Texts, rarity: np.ndarray) -> np.ndarray:
+    """A number per text, equal for two texts with the probability of their terms' similarity weighted by rarity."""
+    spans = text_pieces(texts)
+    hashes = term_hashes(texts, spans.starts, spans.ends)
+    drawn = -np.log(((mix(hashes) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
+    weight = rarity[bins(hashes)]
+    keys, some = np.full(len(texts), np.inf), spans.counts > 0
+    if some.any():
+        keys[some] = np.minimum.reduceat(np.where(weight > 0, drawn / np.maximum(weight, 1e-9), np.inf), spans.first[:-1][some])
+    return keys
+
+
+def shards(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The rows in shards of at most `size` bytes of text, or of one longer text, however they are batched."""
+
+    def joined(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, Texts]:
+        batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        return batch, as_texts(batch.column(text))
+
+    held, filled = [], 0
+    for batch in batches:
+        while len(batch):
+            ends = filled + np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64))
+            stop = int(np.searchsorted(ends, size, side="right")) or int(not held)
+            if stop:
+                held.append(batch.slice(0, stop))
+                filled, batch = int(ends[stop - 1]), batch.slice(stop)
+            if len(batch):
+                yield joined(held)
+                held, filled = [], 0
+    if held:
+        yield joined(held)
+
+
+def deal(documents: DataFrame, text: str, rarity: np.ndarray, shard_bytes: int) -> DataFrame:
+    """The documents in the order of their lexical keys; a key that very many share is split among tasks."""
+    added = [StructField("key", DoubleType()), StructField("row", LongType()), StructField("bytes", LongType())]
+    columns = documents.columns
+    schema = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(documents.schema)] + added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        for batch, texts in blocks(batches, text):
+            # scattered, so that the rows of one key are not in the order of the files
+            rows = mix(np.arange(row, row + len(texts)).astype(np.uint64)).view(np.int64)
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (lexical_keys(texts, rarity), rows, texts.lengths))], names=schema.fieldNames())
+
+    spark = documents.sparkSession
+    written = run_folder(spark, "packing")
+    documents.mapInArrow(run, schema).write.parquet(written)
+    keyed = spark.read.parquet(written)
+    tasks = (keyed.agg(F.sum("bytes")).first()[0] or 0) // (TASK_SHARDS * shard_bytes) + 1
+    dealt = keyed.repartitionByRange(tasks, "key", "row").sortWithinPartitions("key", "row")
+    return dealt.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(columns)))
+
+
 def placing_order(lengths: np.ndarray, index: Bm25, size: int) -> np.ndarray:
     """The order in which a shard's documents follow each other in its sequences."""
     order, unused, filled = [], np.ones(len(lengths), bool), 0
@@ -99,6 +189,7 @@ def pack(
     keep: Sequence[str] = ("doc_id",),
     size: int = SEQUENCE_TOKENS,
     end_id: int = END_ID,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """All documents' tokens in sequences of at most `size` tokens; one row per piece of a document.
 
@@ -115,10 +206,12 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33  # as many sequences as a partition can hold
-        for batch, texts in blocks(batches, text, SHARD_BYTES):
+        for batch, texts in shards(batches, text, shard_bytes):
             ids, first, pieces, terms = token_ids(texts, tokenizer)
             lengths = np.diff(first) + 1
-            order = placing_order(lengths, Bm25(pieces, terms), size)
+            _, chosen = np.unique(terms, return_index=True)
+            weights = rarity[bins(term_hashes(texts, pieces.starts[chosen], pieces.ends[chosen]))]
+            order = placing_order(lengths, Bm25(pieces, terms, weights), size)
             ends = np.cumsum(lengths[order])
             stream = np.full(ends[-1], end_id, np.uint32)
             begins = ends - lengths[order]
@@ -138,4 +231,6 @@ def pack(
             yield pa.RecordBatch.from_arrays([*chosen.columns, *map(pa.array, added), packed.cast(pa.binary())], names=names)
 
     bound_batches(documents.sparkSession)
-    return documents.select(*dict.fromkeys([*carried, text])).mapInArrow(run, schema)
+    used = documents.select(*dict.fromkeys([*carried, text]))
+    rarity = corpus_rarity(used, text)
+    return deal(used, text, rarity, shard_bytes).mapInArrow(run, schema)

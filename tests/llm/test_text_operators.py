@@ -137,6 +137,17 @@ def test_token_counts_and_packing_match_the_library(spark, documents, no_documen
     assert packing.pack(no_documents, path).count() == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_close_documents_are_packed_together_from_anywhere(spark):
+    # documents i and i + 40 have the same words, in another order
+    topics = [[f"t{i}w{j}" for j in range(30)] for i in range(40)]
+    rows = [(i, " ".join(["x", *w])) for i, w in enumerate(topics)] + [(i + 40, " ".join(["x", *w[::-1]])) for i, w in enumerate(topics)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), f"{TOKENIZERS}/byte_bpe_50k.json", shard_bytes=2000)
+    order = [r.doc_id for r in packed.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert sorted(order) == list(range(80))
+    assert sum(abs(a - b) == 40 for a, b in zip(order, order[1:])) >= 25
+
+
 def test_quality_rules_and_ablation(spark, no_documents):
     good = " ".join(f"word{i}" for i in range(40))
     rows = [(1, good), (2, "one two three four five six seven eight " * 9), (3, "a# b# c#"), (4, None), (5, good + "\n" + "x y\n" * 5)]
