@@ -56,9 +56,10 @@ def count_document_tokens(documents: DataFrame, tokenizer: str, cache: str, doc_
     distinct = keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
     distinct.join(read_cache(spark, cache, version), "content", "left_anti").write.parquet(listed)
 
-    misses = keyed.join(spark.read.parquet(listed), ["doc_id", "content"], "left_semi")
+    missing = spark.read.parquet(listed).toDF("missing", "example")
+    misses = keyed.join(missing, (F.col("content") == F.col("missing")) & F.col("doc_id").eqNullSafe(F.col("example")), "left_semi")
     counted = map_texts(misses, lambda texts: [count_tokens(texts, tokenizer)], [StructField("n_tokens", LongType())], keep=["content"])
-    counted.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
+    counted.dropDuplicates(["content"]).select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
     sized = keyed.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
-    return sized.join(read_cache(spark, cache, version), "content").select("doc_id", "n_bytes", "n_tokens")
+    return sized.join(read_cache(spark, cache, version), "content", "left").select("doc_id", "n_bytes", "n_tokens")

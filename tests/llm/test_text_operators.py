@@ -137,6 +137,15 @@ def test_token_counts_and_packing_match_the_library(spark, documents, no_documen
     assert packing.pack(no_documents, path).count() == 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
+def test_documents_without_an_id_are_counted(spark):
+    rows = spark.createDataFrame([(None, "one"), (None, "one"), (None, "two words"), (1, "three")], "doc_id long, text string")
+    cache = run_folder(spark, "test-cache")
+    counted = token_counts.count_document_tokens(rows, f"{TOKENIZERS}/word_bpe_49k.json", cache).collect()
+    assert sorted(r.n_bytes for r in counted) == [3, 3, 5, 9] and all(r.n_tokens for r in counted)
+    assert spark.read.parquet(cache).count() == 3
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs tokenizer files")
 def test_close_documents_are_packed_together_from_anywhere(spark):
     # documents i and i + 40 have the same words, in another order
