@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulepipe.llm import decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repeated_text, token_counts, toxicity
+from rulepipe.llm import alignment, decontaminate, filter_audit, language, licenses, line_dedup, near_duplicates, packing, quality_model, quality_rules, repeated_text, token_counts, toxicity
 from rulepipe.storage import run_folder
 
 #: Documents of more tokens do not fit the context of the models that are trained on them.
@@ -114,3 +114,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     packed = packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes per language, for every order of the filters and every step."""
+    return filter_audit.audit_filters(spark, f"{folder}/documents.parquet", _table(spark, folder, "labels"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them go because other documents have them too, and a digest of the rest."""
+    cut = line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
