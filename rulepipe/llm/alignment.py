@@ -8,14 +8,16 @@ groups, and the tokens after its last one. Fragments of neighbouring stretches c
 both, in any grouping. So documents longer than a chunk are dealt to many tasks by byte ranges, and their
 fragments are composed a few at a time until one is left.
 
-Neither tokenizer joins a space with what stands before it, so words with the space before them are
-encoded once per worker and looked up from then on. How many documents hold a pair is counted over all
+Neither tokenizer joins a space or line end with what stands before it, so words with the space before
+them are encoded once per worker and looked up from then on. How many documents hold a pair is counted over all
 documents; each block of documents then asks for its own pairs, once for all its texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,8 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
-from rulepipe.llm.arrays import BYTE_VALUES, Spans, Texts, as_texts, blocks, bound_batches, fingerprints
-from rulepipe.llm.tokens import MAX_KNOWN, byte_level_encoding, pieces
+from rulepipe.llm.arrays import Spans, Texts, as_texts, blocks, bound_batches
+from rulepipe.llm.tokens import PieceEncoder, byte_level_encoding, pieces
 from rulepipe.storage import run_folder
 
 #: Longer texts are dealt to several tasks.
@@ -40,8 +42,6 @@ CHUNK_BYTES = 1 << 16
 TOGETHER_BYTES = 2 << 20
 #: Fragments that one task composes at a time.
 COMPOSED = 8
-_SPACE = 0x20
-
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 Tokens = tuple[list[int], list[int]]
@@ -114,105 +114,144 @@ def compose(fragments: Iterable[Fragment]) -> Fragment:
 
 
 def finished(whole: Fragment) -> Fragment:
-    """The fragment of a stretch that begins and ends with a cut: closed groups alone, whose text is one string."""
+    """The fragment of a stretch that begins and ends with a cut: closed groups alone."""
     groups = Fragment(cut=True, valid=whole.valid)
     groups.close(whole.head)
     groups.append(whole)
-    groups.groups = [groups.text] if groups.groups else []
     return groups
 
 
-def repeated(known: Sequence[Fragment], terms: np.ndarray) -> Fragment:
-    """The fragment of finished pieces one after the other; `terms` says which."""
-    whole = Fragment(cut=True)
-    for piece, times in zip(known, np.bincount(terms, minlength=len(known)).tolist()):
-        if times:
-            whole.valid &= piece.valid
-            for name in FIGURES:
-                setattr(whole, name, getattr(whole, name) + times * getattr(piece, name))
-            for code, n in piece.links.items():
-                whole.links[code] += times * n
-    texts = [piece.text for piece in known]
-    whole.groups = [texts[i] for i in terms.tolist() if texts[i]]
-    return whole
+class PlainEncoder(PieceEncoder):
+    """Ids of a plain byte-level tokenizer, for which its special strings are text like any other."""
 
+    def __init__(self, path: str) -> None:
+        encoding = byte_level_encoding(path)
+        if encoding is None:
+            raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        self.encode_text = encoding.encode_ordinary
+        known = encoding.token_byte_values()
+        self.sizes = np.zeros(encoding.n_vocab, np.int64)
+        self.sizes[[encoding.encode_single_token(x) for x in known]] = [len(x) for x in known]
+        self._forget()
 
-class Aligner:
-    """Encodes pieces of text, each starting with a space, with both tokenizers and finds their groups."""
+    def _encode(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat([self.encode_text(x) for x in found])
 
-    def __init__(self, byte_level: str, piece_model: str) -> None:
-        encoding = byte_level_encoding(byte_level)
-        if encoding is None:
-            raise ValueError(f"{byte_level} is not a plain byte-level tokenizer")
-        self.byte_level = encoding
-        self.piece_model = sentencepiece.SentencePieceProcessor(model_file=piece_model)
-        names = [self.piece_model.id_to_piece(i) for i in range(self.piece_model.get_piece_size())]
-        self.bytes_b = [bytes([int(x[3:5], 16)]) if self.piece_model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
-        self.lone_space = self.piece_model.piece_to_id("▁")
-        self.known: dict[int, Fragment] = {}
-
-    def tokens(self, found: Sequence[str]) -> Iterator[tuple[bool, list[int], list[int], list[int], list[int]]]:
-        """For each piece whether both token texts equal it, the first tokenizer's ids and ends, and the second's."""
-        ids_a = [self.byte_level.encode_ordinary(x) for x in found]
-        ids_b = self.piece_model.encode([x[1:] for x in found], num_threads=1)  # it adds the first space
-        for text, a, b in zip(found, ids_a, ids_b):
-            b = b or [self.lone_space]
-            tokens_a, tokens_b = [self.byte_level.decode_single_token_bytes(i) for i in a], [self.bytes_b[i] for i in b]
-            same = b"".join(tokens_a) == b"".join(tokens_b) == text.encode()
-            yield same, a, np.cumsum([len(x) for x in tokens_a]).tolist(), b, np.cumsum([len(x) for x in tokens_b]).tolist()
-
-    def fragment(self, piece: str, after: int = 0, until: int | None = None) -> Fragment:
-        """The fragment of the tokens that end within a piece's bytes (after, until], its whole by default."""
-        return next(self.fragments([piece], after, until))
-
-    def fragments(self, found: Sequence[str], after: int = 0, until: int | None = None) -> Iterator[Fragment]:
-        for same, a, ends_a, b, ends_b in self.tokens(found):
-            if not same:
-                yield Fragment(valid=False)
-                continue
-            sides = [[(end, i) for end, i in zip(ends, ids) if after < end and (until is None or end <= until)] for ends, ids in ((ends_a, a), (ends_b, b))]
-            made, start = Fragment(), [0, 0]
-            stops = [{end: at + 1 for at, (end, _) in enumerate(side)} for side in sides]
-            for end in (end for end, _ in sides[0] if end in stops[1]):
-                stop = [x[end] for x in stops]
-                group = tuple([i for _, i in side[x:y]] for side, x, y in zip(sides, start, stop))
-                if made.cut:
-                    made.close(group)
-                else:
-                    made.head, made.cut = group, True
-                start = stop
-            rest = tuple([i for _, i in side[x:]] for side, x in zip(sides, start))
-            if made.cut:
-                made.tail = rest
-            else:
-                made.head = rest
-            yield made
-
-    def look_up(self, texts: Texts, spans: Spans) -> tuple[list[Fragment], np.ndarray]:
-        """The groups of each distinct piece of a block, and which of them each piece is."""
-        keys, chosen, terms = np.unique(fingerprints(BYTE_VALUES[texts.data], spans.starts, spans.ends), return_index=True, return_inverse=True)
-        if len(self.known) + len(keys) > MAX_KNOWN:
-            self.known = {}
-        keys = keys.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        data = texts.data.tobytes()
-        found = [data[spans.starts[at] : spans.ends[at]].decode() for at in chosen[new].tolist()]
-        self.known.update(zip((keys[i] for i in new), map(finished, self.fragments(found))))
-        return [self.known[key] for key in keys], terms
+
+class PieceModelEncoder(PieceEncoder):
+    """Ids of a sentencepiece model for pieces of text that start with a space or line end; none where it loses a byte."""
+
+    def __init__(self, path: str) -> None:
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        if any(re.search("[^▁]▁|.\n", name, re.DOTALL) for name in names):
+            raise ValueError(f"{path} has pieces that join a space or line end with what stands before it")
+        self.bytes = [bytes([int(x[3:5], 16)]) if self.model.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        self.sizes = np.array([len(x) for x in self.bytes])
+        self.space = self.model.piece_to_id("▁")
+        self._forget()
+
+    def _encode(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # the model puts a space in front, which is either the piece's own or a token of its own
+        encoded = self.model.encode([x.removeprefix(" ") for x in found], num_threads=1)
+        ids = [(y or [self.space]) if x[0] == " " else y[1:] for x, y in zip(found, encoded)]
+        return _flat([y if b"".join([self.bytes[i] for i in y]) == x.encode() else [] for x, y in zip(found, ids)])
+
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_level: str, piece_model: str) -> Aligner:
-    """The worker's aligner of two tokenizer files."""
-    return Aligner(byte_level, piece_model)
+def encoders(byte_level: str, piece_model: str) -> tuple[PlainEncoder, PieceModelEncoder]:
+    """The worker's encoders of two tokenizer files."""
+    return PlainEncoder(byte_level), PieceModelEncoder(piece_model)
+
+
+#: Texts of ids after what stands before them: the start of a group, another id, or the other tokenizer's ids.
+_NAMES = 1 << 16
+_STARTS, _FOLLOWS, _FACES = 0, _NAMES, 2 * _NAMES
+
+
+@lru_cache(maxsize=1)
+def _names() -> list[str]:
+    return [before + str(i) for before in ";,|" for i in range(_NAMES)]
 
 
 def spaced_pieces(texts: Texts) -> Spans:
-    """Spans that cover every text, each from a space that follows something else; every text starts with a space."""
-    spans = pieces(texts)
-    starts = spans.starts[texts.data[spans.starts] == _SPACE]
-    ends = np.append(starts[1:], len(texts.data))[: len(starts)]
-    return Spans(starts, ends, np.searchsorted(starts, texts.offsets))
+    """Spans that cover every text: each starts with its text, or with a space or line end after something visible."""
+    starts = pieces(texts).starts
+    starts = starts[np.isin(texts.data[starts], (0x20, 0x0A))]
+    return Spans(starts, np.append(starts[1:], len(texts.data))[: len(starts)], np.searchsorted(starts, texts.offsets))
+
+
+def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """starts[i], starts[i] + 1, ... for each i, counts[i] of them."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def encode_both(texts: Texts, files: tuple[str, str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Which texts both tokenizers keep whole, and for each tokenizer the ids of those texts and where in the block they end."""
+    sides, valid, spans = [], np.ones(len(texts), bool), spaced_pieces(texts)
+    for encoder in encoders(*files):
+        _, terms, starts, counts = encoder.encode(texts, spans)
+        counts = counts[terms]
+        valid[spans.owners[counts == 0]] = False
+        sides.append((encoder.ids[_ragged(starts[terms], counts)], np.repeat(spans.owners, counts), encoder.sizes, counts))
+    tokens = []
+    for ids, owners, sizes, counts in sides:
+        kept = valid[owners]
+        starts = np.repeat(spans.starts, counts)
+        ends = np.cumsum(sizes[ids])
+        before = np.concatenate(([0], ends))[np.cumsum(counts) - counts]  # of each piece
+        tokens.append((ids[kept], (starts + ends - np.repeat(before, counts))[kept]))
+    return valid, tokens
+
+
+def cuts(tokens: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The bytes at which tokens of both sides end."""
+    return np.intersect1d(tokens[0][1], tokens[1][1], assume_unique=True)
+
+
+@dataclass
+class Groups:
+    """The closed groups of several texts: figures per text, their text form, and (text, pair, times) of the links."""
+
+    figures: list[np.ndarray]
+    texts: list[str]
+    links: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def closed_groups(tokens: Sequence[tuple[np.ndarray, np.ndarray]], offsets: np.ndarray) -> Groups:
+    """The groups of texts whose tokens' ends lie in offsets[i] to offsets[i + 1]; the last token of each ends with a cut."""
+    ends, n = cuts(tokens), len(offsets) - 1
+    places = [np.searchsorted(ends, x[1]) for x in tokens]
+    sizes = [np.bincount(x, minlength=len(ends)) for x in places]
+    firsts = [np.cumsum(x) - x for x in sizes]
+    owner = np.searchsorted(offsets, ends) - 1  # of each group
+
+    # a group's ids of the first side stand before those of the second
+    codes = np.zeros(sum(map(len, places)), np.int64)
+    for side, (ids, _) in enumerate(tokens):
+        opens = np.arange(len(ids)) == firsts[side][places[side]]
+        others = firsts[1][places[0]] if side == 0 else (firsts[0] + sizes[0])[places[1]]
+        codes[np.arange(len(ids)) + others] = ids + np.where(opens, _FACES if side else _STARTS, _FOLLOWS)
+    written = list(map(_names().__getitem__, codes.tolist()))
+    per_text = [np.bincount(owner, x, n).astype(np.int64) for x in (*sizes, np.ones(len(ends)), sizes[0] * sizes[1])]
+    stops = np.concatenate(([0], np.cumsum(per_text[0] + per_text[1]))).tolist()
+    texts = ["".join(written[a:b])[1:] for a, b in zip(stops, stops[1:])]
+
+    # an id that a group repeats is linked once with how often, so that a long group needs no list of all links
+    known = [np.unique(place * _NAMES + ids, return_counts=True) for place, (ids, _) in zip(places, tokens)]
+    (group, a), (other, b) = (np.divmod(x, _NAMES) for x, _ in known)
+    partners = np.bincount(other, minlength=len(ends))
+    at = _ragged((np.cumsum(partners) - partners)[group], partners[group])
+    times = np.repeat(known[0][1], partners[group]) * known[1][1][at]
+    found, inverse = np.unique(np.repeat(a, partners[group]) << 32 | b[at], return_inverse=True)
+    links, inverse = np.unique(np.repeat(owner[group], partners[group]) * max(len(found), 1) + inverse, return_inverse=True)
+    text, pair = np.divmod(links, max(len(found), 1))
+    return Groups(per_text, texts, (text, found[pair], np.bincount(inverse, times, len(links)).astype(np.int64)))
 
 
 def _documents(id_type: DataType) -> StructType:
@@ -237,43 +276,19 @@ def _digest(groups: str) -> str:
     return hashlib.sha256(groups.encode()).hexdigest() if groups else ""
 
 
-def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """starts[i], starts[i] + 1, ... for each i, counts[i] of them."""
-    ends = np.cumsum(counts)
-    return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+def _align_block(ids: pa.Array, texts: Texts, files: tuple[str, str]) -> pa.RecordBatch:
+    _, tokens = encode_both(texts, files)
+    groups = closed_groups(tokens, texts.offsets)
+    return _block(ids, groups.figures, list(map(_digest, groups.texts)), groups.links)
 
 
-def _align_block(ids: pa.Array, texts: Texts, files: tuple[str, str]) -> pa.RecordBatch:
-    spans = spaced_pieces(texts)
-    known, terms = aligner(*files).look_up(texts, spans)
-    owners = spans.owners
-    valid = np.bincount(owners, ~np.array([x.valid for x in known], bool)[terms], len(texts)) == 0
-    figures = [(np.bincount(owners, np.array([getattr(x, name) for x in known], np.int64)[terms], len(texts)) * valid).astype(np.int64) for name in FIGURES]
-    names = [x.text for x in known]
-    groups = [names[i] for i in terms.tolist()]
-    digests = [_digest(";".join(groups[a:b])) if ok else "" for a, b, ok in zip(spans.first[:-1].tolist(), spans.first[1:].tolist(), valid)]
-
-    # pieces of a document first, then their pairs: both are summed up per document
-    used, repeats = np.unique((owners * len(known) + terms)[valid[owners]], return_counts=True)
-    sizes = np.array([len(x.links) for x in known], np.int64)
-    codes = np.array([code for x in known for code in x.links], np.int64)
-    times = np.array([n for x in known for n in x.links.values()], np.int64)
-    owner, term = np.divmod(used, max(len(known), 1))
-    at = _ragged((np.cumsum(sizes) - sizes)[term], sizes[term])
-    pairs, place = np.unique(codes[at], return_inverse=True)
-    links, inverse = np.unique(np.repeat(owner, sizes[term]) * len(pairs) + place, return_inverse=True)
-    summed = np.bincount(inverse, times[at] * np.repeat(repeats, sizes[term]), len(links)).astype(np.int64)
-    owner, place = np.divmod(links, max(len(pairs), 1))
-    return _block(ids, figures, digests, (owner, pairs[place], summed))
-
-
-def _cuts(texts: Texts, size: int) -> np.ndarray:
+def _chunk_ends(texts: Texts, size: int) -> np.ndarray:
     """Where a long text is cut into chunks: at multiples of `size`, or at the end of a piece longer than that."""
     spans = spaced_pieces(texts)
-    cuts = np.arange(size, len(texts.data), size)
-    at = np.searchsorted(spans.starts, cuts, side="right") - 1
-    cuts = np.unique(np.where(spans.ends[at] - spans.starts[at] > size, spans.ends[at], cuts))
-    return cuts[cuts < len(texts.data)]
+    ends = np.arange(size, len(texts.data), size)
+    at = np.searchsorted(spans.starts, ends, side="right") - 1
+    ends = np.unique(np.where(spans.ends[at] - spans.starts[at] > size, spans.ends[at], ends))
+    return ends[ends < len(texts.data)]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -283,8 +298,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     in. It has the tokens that end in its bytes (after, until].
     """
     for batch, text in blocks(batches, "text", 1):
-        spans, cuts = spaced_pieces(text), _cuts(text, size)
-        first, last = np.concatenate(([0], cuts)), np.append(cuts, len(text.data))
+        spans, inner = spaced_pieces(text), _chunk_ends(text, size)
+        first, last = np.concatenate(([0], inner)), np.append(inner, len(text.data))
         starts = spans.starts[np.searchsorted(spans.starts, first, side="right") - 1]
         ends = spans.ends[np.searchsorted(spans.ends, last)]
         data, n = text.data.tobytes(), len(first)
@@ -310,21 +325,16 @@ _COLUMNS = [part.split()[0] for part in FRAGMENT.split(", ")]
 
 def chunk_fragment(text: str, after: int, until: int, files: tuple[str, str]) -> Fragment:
     """The fragment of the tokens that end within the bytes (after, until] of a text of whole pieces."""
-    whole, known = as_texts(pa.array([text])), aligner(*files)
-    spans = spaced_pieces(whole)
-    found, terms = known.look_up(whole, spans)
-    data, n = whole.data.tobytes(), len(spans)
-    opened, closed = after > 0, until < len(data)
-
-    def part(at: int) -> Fragment:
-        start, end = int(spans.starts[at]), int(spans.ends[at])
-        return known.fragment(data[start:end].decode(), max(after - start, 0), until - start)
-
-    if n == 1:
-        return part(0)
-    parts = [part(0)] if opened else []
-    parts.append(repeated(found, terms[int(opened) : n - closed]))
-    return compose(parts + ([part(n - 1)] if closed else []))
+    valid, tokens = encode_both(as_texts(pa.array([text])), files)
+    tokens = [tuple(x[(after < ends) & (ends <= until)] for x in (ids, ends)) for ids, ends in tokens]
+    ends = cuts(tokens)
+    first, last = (ends[0], ends[-1]) if len(ends) else (until, until)
+    head, closed, tail = ([tuple(x[(low < at) & (at <= high)] for x in (ids, at)) for ids, at in tokens] for low, high in ((after, first), (first, last), (last, until)))
+    groups = closed_groups(closed, np.array([first, last]))
+    figures = [int(x[0]) for x in groups.figures]
+    links = Counter(dict(zip(*(x.tolist() for x in groups.links[1:]))))
+    opened, rest = (tuple(ids.tolist() for ids, _ in side) for side in (head, tail))
+    return Fragment(opened, len(ends) > 0, [x for x in groups.texts if x], *figures, links, rest, bool(valid[0]))
 
 
 def align_long(documents: DataFrame, files: tuple[str, str], size: int) -> DataFrame:

@@ -37,8 +37,12 @@ SYMBOLS = b"#$%&*|"
 BATCH_BYTES_PER_CORE = 32 << 20
 #: Texts are dealt to so many groups, each with the state of its texts; at least one per core keeps all busy.
 GROUPS = 1024
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The only store that keeps maps. It writes what a batch changed, and sets no disk aside for each of its many parts.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: No document of a given id comes after it.
 _LAST = (1 << 63) - 1
 CHANGES = "part string, fails string, good boolean, toxic boolean, n long"
@@ -134,12 +138,14 @@ def failure_counts(
     def write(changed: DataFrame, batch: int) -> None:
         changed.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n")).coalesce(1).write.mode("overwrite").parquet(f"{counters}/batch={batch}")
 
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)  # the only one that keeps maps
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = changes.writeStream.foreachBatch(write).outputMode("update").option("checkpointLocation", progress).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     written = spark.read.schema(f"{CHANGES}, batch long").parquet(counters)
     return written.groupBy("part", "fails", "good", "toxic").agg(F.sum("n").alias("n")).where("n > 0")

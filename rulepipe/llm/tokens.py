@@ -108,9 +108,9 @@ class PieceEncoder:
         at = np.searchsorted(self.keys, keys)
         self.keys, self.starts, self.counts = (np.insert(old, at, new) for old, new in ((self.keys, keys), (self.starts, starts), (self.counts, counts)))
 
-    def encode(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, spans: Spans | None = None) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
         """The texts' pieces; for each its term (a number per distinct piece), and per term the start and count in `ids`."""
-        spans = pieces(texts)
+        spans = spans or pieces(texts)
         keys, chosen, terms = np.unique(fingerprints(BYTE_VALUES[texts.data], spans.starts, spans.ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > MAX_KNOWN:
             self._forget()

@@ -179,13 +179,14 @@ def test_alignment_matches_brute_force_at_every_chunk_size(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("ab e\n漢é.0'"), min_size=1, max_size=80), st.data())
 def test_fragments_compose_in_any_grouping(text, data):
-    files = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    files = tuple(os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     size = len((" " + text).encode())
     cuts = [0, *sorted(data.draw(st.sets(st.integers(1, size), max_size=5)) - {size}), size]
     piece = " " + text.replace(" ", "_")  # one piece, cut anywhere
     size = len(piece.encode())
-    parts = [alignment.aligner(*files).fragment(piece, a, b) for a, b in zip(cuts, cuts[1:])]
+    parts = [alignment.chunk_fragment(piece, a, b, files) for a, b in zip(cuts, cuts[1:])]
     middle = data.draw(st.integers(0, len(parts)))
-    whole = alignment.finished(alignment.aligner(*files).fragment(piece))
+    whole = alignment.finished(alignment.chunk_fragment(piece, 0, size, files))
     for made in (alignment.compose(parts), alignment.compose([alignment.compose(parts[:middle]), alignment.compose(parts[middle:])])):
-        assert alignment.finished(made) == whole
+        made = alignment.finished(made)
+        assert (made.text, made.links, made.n_links, made.n_groups) == (whole.text, whole.links, whole.n_links, whole.n_groups) and whole.text
