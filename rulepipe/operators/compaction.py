@@ -10,6 +10,7 @@ overwrite, which leaves every other partition untouched. The staged copy is kept
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rulepipe.storage import run_folder
 
+log = logging.getLogger(__name__)
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 REPORT_COLUMNS = ("partition_name", "file_count", "input_bytes", "block_size", "optimal_file_count")
 
@@ -83,6 +85,69 @@ def check_partition_filter(spark: SparkSession, partition_cols: Sequence[str], p
         raise ValueError(f"compaction filter may only use partition columns {list(partition_cols)}: {predicate!r}") from exc
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """Where and how a catalog table keeps its files."""
+
+    location: str
+    file_format: str
+    partition_cols: tuple[str, ...]
+    schema: T.StructType
+
+
+def stored_table(spark: SparkSession, name: str) -> StoredTable:
+    """Look up a catalog table's folder, format, partition columns and schema."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    details = {r["col_name"]: r["data_type"] for r in described[described.index(next(r for r in described if r["col_name"] == "# Detailed Table Information")) :]}
+    if details.get("Type") == "VIEW" or "Location" not in details:
+        raise ValueError(f"{name} is not stored in files of its own")
+    partitions = tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    return StoredTable(details["Location"], details.get("Provider", "parquet").lower(), partitions, spark.table(name).schema)
+
+
+def compact_table(spark: SparkSession, name: str, block_size: int, partition_filter: str | None = None) -> CompactionResult:
+    """Compact a partitioned catalog table, found by its name (see `compact_files`)."""
+    stored = stored_table(spark, name)
+    if not stored.partition_cols:
+        raise ValueError(f"{name} has no partitions")
+    result = compact_files(spark, stored.location, stored.partition_cols, block_size, partition_filter, stored.schema, stored.file_format)
+    spark.catalog.refreshTable(name)
+    return result
+
+
+OUTCOMES = (
+    "table_name string, partition_value string, row_count bigint, file_count int, input_bytes bigint, block_size bigint, "
+    "optimal_file_count int, status string, error string"
+)
+
+
+def run_requests(spark: SparkSession, requests: DataFrame, block_size: int, status_path: str | None = None) -> DataFrame:
+    """Compact the tables that control rows ask for, one after the other, and return the outcomes.
+
+    A request has table_name, partition_filter (null for the whole table) and is_active ('Y' or 'y').
+    There is one row, 'done', per rewritten partition, with its values joined by '/' if there are several
+    partition columns, and one row, 'failed', with the error of each request that could not be met. A failed
+    request does not stop the others. Outcomes are appended to `status_path` as soon as they are known.
+    """
+    outcomes = spark.createDataFrame([], OUTCOMES)
+    for request in requests.where("is_active IN ('Y', 'y')").select("table_name", "partition_filter").collect():
+        name = request["table_name"]
+        try:
+            columns = stored_table(spark, name).partition_cols
+            rows = []
+            for r in compact_table(spark, name, block_size, request["partition_filter"]).status.where("status = 'compacted'").collect():
+                values = list(partition_values(r["partition_name"], columns).values())
+                value = values[0] if len(values) == 1 else "/".join(DEFAULT_PARTITION if v is None else v for v in values)
+                rows.append((name, value, r["row_count"], r["file_count"], r["input_bytes"], r["block_size"], r["optimal_file_count"], "done", None))
+        except Exception as error:  # whatever it is, it is recorded and the next request runs
+            log.exception("compaction of %s failed", name)
+            rows = [(name, None, None, None, None, block_size, None, "failed", str(error).split("\n")[0])]
+        found = spark.createDataFrame(rows, OUTCOMES)
+        write_status(found, status_path)
+        outcomes = outcomes.union(found)
+    return outcomes
+
+
 @dataclass(frozen=True)
 class CompactionResult:
     table: DataFrame
@@ -147,7 +212,7 @@ def compact_files(
     total = sum(r[-1] for r in plan_rows if r[-2] in selected_names)
 
     table = spark.read.schema(schema).format(file_format).load(root)
-    staging = None
+    staging, expected = None, {}
     if selected_names:
         source = table.where(partition_filter) if partition_filter else table
         expected = {tuple(r[:-1]): r[-1] for r in source.groupBy(*partition_cols).count().collect()}
@@ -171,15 +236,16 @@ def compact_files(
         if final != expected:
             raise RuntimeError(f"row counts changed during compaction; the verified copy is kept at {staging}")
     by_name = {r["partition_name"]: r for r in report}
+    typed_values = {row[-2]: tuple(row[:-2]) for row in plan_rows}
     for name, r in by_name.items():
         status_rows.append(
             (run_id, name, int(r["file_count"]), int(r["input_bytes"]), int(block_size), int(r["optimal_file_count"]),
-             "compacted" if name in selected_names else "skipped")
+             "compacted" if name in selected_names else "skipped", expected.get(typed_values[name]) if name in selected_names else None)
         )
     status = spark.createDataFrame(
         status_rows,
         "run_id string, partition_name string, file_count int, input_bytes bigint, block_size bigint, "
-        "optimal_file_count int, status string",
+        "optimal_file_count int, status string, row_count bigint",
     )
     write_status(status, status_path)
     return CompactionResult(spark.read.schema(schema).format(file_format).load(root), status, staging)

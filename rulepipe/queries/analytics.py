@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulepipe.operators.snapshots import distinct_rows
 from rulepipe.plans import analytics as A
+from rulepipe.plans import stress
 from rulepipe.queries import table
 
 #: Scenario set and borrower used by the single-borrower stress run.
@@ -380,3 +381,68 @@ SELECT CASE WHEN n.facility_id IS NULL THEN o.model ELSE n.model END AS model,
        coalesce(sum(n.e * n.p * n.l), 0) AS closing
 FROM o FULL JOIN n ON o.facility_id = n.facility_id GROUP BY 1
 """
+
+
+LOSS_SHARE = 0.1
+
+
+def reverse_stress_multiplier(spark: SparkSession, folder: str) -> DataFrame:
+    return stress.reverse_stress_multiplier(table(spark, folder, "exposures"), table(spark, folder, "fx_rates"), LOSS_SHARE)
+
+
+#: Each model's latest active rows once, with ead in USD.
+ACTIVE_ROWS_SQL = """
+e AS (SELECT DISTINCT *, upper(trim(stress_test_model)) AS model FROM exposures WHERE stress_test_model IS NOT NULL),
+a AS (SELECT *, upper(trim(currency)) AS ccy FROM e
+      WHERE is_active IN ('Y', 'y') AND version_key = (SELECT max(version_key) FROM e AS o WHERE o.model = e.model)),
+fx AS (SELECT DISTINCT * FROM fx_rates),
+r AS (SELECT a.*, CAST(coalesce(exposure_amount, 0) + 0.5 * coalesce(undrawn_amount, 0) AS DOUBLE) * usd_rate AS ead
+      FROM a ASOF LEFT JOIN fx ON a.ccy = fx.currency AND a.as_of_date >= fx.rate_date)
+"""
+
+REVERSE_STRESS_MULTIPLIER_SQL = f"""
+WITH {ACTIVE_ROWS_SQL},
+v AS (SELECT model, ead, pd, coalesce(lgd, 0.45) AS l FROM r WHERE ead > 0 AND pd BETWEEN 0 AND 1 AND coalesce(lgd, 0.45) BETWEEN 0 AND 1),
+t AS (SELECT model, sum(ead) AS ead_usd, sum(ead * pd * l) AS base_loss, {LOSS_SHARE} * sum(ead) AS target FROM v GROUP BY model),
+b AS (SELECT model, 1 / pd AS bend, sum(ead * l) AS full_loss, sum(ead * pd * l) AS slope FROM v WHERE pd > 0 GROUP BY ALL),
+s AS (SELECT *, sum(full_loss) OVER w - full_loss AS before, sum(slope) OVER (PARTITION BY model ORDER BY bend DESC) AS slopes
+      FROM b WINDOW w AS (PARTITION BY model ORDER BY bend)),
+m AS (SELECT model, arg_min((target - before) / slopes, bend) AS multiplier FROM s JOIN t USING (model)
+      WHERE before + full_loss + bend * (slopes - slope) >= target GROUP BY model)
+SELECT model, ead_usd, base_loss, CASE WHEN base_loss >= target THEN 1 ELSE multiplier END AS multiplier FROM t LEFT JOIN m USING (model)
+"""
+
+
+def stressed_rating_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return stress.stressed_rating_migration(*[table(spark, folder, t) for t in ("exposures", "rating_bands", "scenario_factors", "fx_rates")])
+
+
+STRESSED_RATING_MIGRATION_SQL = f"""
+WITH {ACTIVE_ROWS_SQL},
+p AS (SELECT model, facility_id, ead, upper(trim(sector_code)) AS sector, grade AS from_grade,
+             CASE WHEN grade IS NULL THEN CASE WHEN pd BETWEEN 0 AND 1 THEN pd END
+                  WHEN pd > pd_lower AND pd <= pd_upper THEN pd ELSE (pd_lower + pd_upper) / 2 END AS base_pd
+      FROM r LEFT JOIN rating_bands ON upper(trim(rating)) = grade),
+c AS (SELECT * FROM scenario_factors WHERE valid_to IS NULL),
+s AS (SELECT DISTINCT scenario_set_id, scenario_id, horizon_year FROM c),
+f AS (SELECT scenario_set_id, scenario_id, horizon_year, sector_code AS sector, max(value) AS mult FROM c WHERE variable = 'pd_multiplier' GROUP BY ALL),
+x AS (SELECT s.*, p.*, least(1, base_pd * coalesce(mult, 1)) AS stressed FROM p CROSS JOIN s LEFT JOIN f USING (scenario_set_id, scenario_id, horizon_year, sector)),
+g AS (SELECT x.*, CASE WHEN base_pd IS NOT NULL THEN (SELECT min((pd_upper, grade)) FROM rating_bands WHERE pd_upper >= stressed) END AS band FROM x)
+SELECT scenario_set_id, scenario_id, horizon_year, model, from_grade, band[2] AS to_grade, count(DISTINCT facility_id) AS facilities, sum(ead) AS ead_usd
+FROM g GROUP BY ALL
+"""
+
+
+def double_booked_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    return stress.double_booked_facilities(table(spark, folder, "exposures"), table(spark, folder, "fx_rates"))
+
+
+DOUBLE_BOOKED_FACILITIES_SQL = """
+WITH e AS (SELECT DISTINCT facility_id, as_of_date, maturity_date, exposure_amount, upper(trim(currency)) AS ccy FROM exposures
+           WHERE as_of_date = (SELECT max(as_of_date) FROM exposures) AND exposure_amount > 0 AND maturity_date IS NOT NULL),
+fx AS (SELECT DISTINCT * FROM fx_rates),
+r AS (SELECT facility_id, maturity_date, CAST(exposure_amount AS DOUBLE) * usd_rate AS usd FROM e ASOF JOIN fx ON e.ccy = fx.currency AND e.as_of_date >= fx.rate_date),
+t AS (SELECT a.*, b.facility_id AS other, abs(a.usd - b.usd) AS apart, abs(a.maturity_date - b.maturity_date) AS days
+      FROM r AS a JOIN r AS b ON a.facility_id <> b.facility_id AND abs(a.maturity_date - b.maturity_date) <= 5 AND greatest(a.usd, b.usd) <= 1.005 * least(a.usd, b.usd))
+SELECT facility_id, usd, maturity_date, count(*) AS twins, arg_min(other, (apart, days, other)) AS closest_facility_id FROM t GROUP BY ALL
+"""
