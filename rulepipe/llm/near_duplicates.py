@@ -8,8 +8,9 @@ agree in a slot with the probability of their weighted Jaccard similarity.
 Slots are joined to bands, and documents that share a band meet in a bucket. There they are compared
 by their true multiset overlap with one leader, the document that shares most bands with others: of
 many edited copies that is the original or the copy closest to it. So a bucket of any size costs one
-comparison per document. Where a bucket still holds several classes, the signatures of all pairs across
-them are compared, and the texts of those that agree well enough, nearest first.
+comparison per document. Where a bucket still holds several classes, those outside the largest one are
+compared with everybody else there: the runs of five words are sent to the bucket once, and shared runs
+are counted by looking them up. Only links between classes leave it, never pairs that were compared.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
-from rulepipe.llm.arrays import BYTE_VALUES, Texts, as_texts, bound_batches, fingerprints, lists, map_texts, mix, windows
+from rulepipe.llm.arrays import BYTE_VALUES, Texts, fingerprints, lists, map_texts, mix, windows
 from rulepipe.llm.components import components
 from rulepipe.storage import run_folder, shared_root
 
@@ -31,18 +32,12 @@ SIMILARITY = 0.8
 #: 24 bands of 6 slots: a pair of similarity 0.8 shares a band with a probability of 0.999.
 BANDS, ROWS = 24, 6
 SLOTS = BANDS * ROWS
-#: Signatures of two documents at the wanted similarity agree in a share of slots at most so far below it,
-#: but for one pair in some hundred thousand (four and a half standard deviations).
-MARGIN = 0.15
-#: Members of a bucket whose signatures are compared at once.
-MEETING = 1000
-#: A stray's texts are first compared with so many others of a block, then with eight times as many while any are left.
-NEAREST = 8
+#: Runs of words that meet in one block of a bucket, 8 bytes each; a longer document makes a longer block.
+MEETING = 500_000
 FIELDS = [
     StructField("content", StringType()),
     StructField("n_shingles", LongType()),
     StructField("bands", ArrayType(LongType())),
-    StructField("slots", BinaryType()),
 ]
 
 
@@ -103,17 +98,15 @@ def signatures(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sign(texts: Texts) -> list[pa.Array | np.ndarray]:
-    """FIELDS of each text: a digest of its words (of its bytes if it has none), its size, its bands
-    and one byte of each slot."""
+    """FIELDS of each text: a digest of its words (of its bytes if it has none), its size and its bands."""
     spans, words = texts.words()
     by_words = [fingerprints(x, spans.first[:-1], spans.first[1:]) for x in (words, mix(words ^ np.uint64(1)))]
     by_bytes = fingerprints(BYTE_VALUES[texts.data], texts.offsets[:-1], texts.offsets[1:])
     content = [f"{a:016x}{b:016x}" if n else f"-{c:016x}" for a, b, c, n in zip(*(x.tolist() for x in (*by_words, by_bytes, spans.counts)))]
     totals, least = signatures(texts)
     slots = mix(least.view(np.uint64) + np.arange(SLOTS, dtype=np.uint64)).reshape(len(texts), BANDS, ROWS)
-    short = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLOTS), len(texts), [None, pa.py_buffer(slots.astype(np.uint8))]).cast(pa.binary())
     bands = mix(slots.sum(axis=2, dtype=np.uint64))[totals > 0]
-    return [pa.array(content, pa.string()), totals, lists(np.where(totals > 0, BANDS, 0), pa.array(bands.ravel().view(np.int64))), short]
+    return [pa.array(content, pa.string()), totals, lists(np.where(totals > 0, BANDS, 0), pa.array(bands.ravel().view(np.int64)))]
 
 
 def overlap(texts: Texts, others: Texts) -> np.ndarray:
@@ -148,90 +141,82 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_texts(joined, split, [StructField("similarity", DoubleType())], keep=["a", "b"], beside="cut")
 
 
-def agreeing_pairs(blocks_: DataFrame, kind: str, similarity: float, most: int) -> DataFrame:
-    """(a, b, more) for documents of different classes in `strays` and `held`, two lists in each row, that could be similar.
+def elements(texts: Texts) -> list[pa.Array]:
+    """The multiset of each text's shingles as a set: a shingle's first, second, ... occurrence are different members."""
+    owners, keys, counts = weighted(*shingles(texts))
+    order = np.argsort(owners, kind="stable")
+    owners, keys, counts = (x[order] for x in (owners, keys, counts))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    members = mix(np.repeat(keys, counts) + nth.astype(np.uint64))
+    return [lists(np.bincount(owners, counts, len(texts)).astype(np.int64), pa.array(members.view(np.int64)))]
+
+
+def links_between_classes(strays: pa.StructArray, held: pa.StructArray, similarity: float) -> tuple[list[int], list[int]]:
+    """For each stray and each other class with a document similar to it, their places: the stray's and that of the closest one."""
+    classes, sets = held.field("class").to_numpy(), held.field("elements")
+    sizes = np.diff(sets.offsets.to_numpy())
+    owners, values = np.repeat(np.arange(len(sets)), sizes), sets.flatten().to_numpy()
+    order = np.argsort(values, kind="stable")
+    owners, values = owners[order], values[order]
+    one, other = [], []
+    for i, (own, found) in enumerate(zip(strays.field("class").to_pylist(), strays.field("elements"))):
+        found = np.sort(found.values.to_numpy())
+        starts, ends = (np.searchsorted(values, found, side) for side in ("left", "right"))
+        counts = ends - starts
+        at = np.repeat(ends - np.cumsum(counts), counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[at], minlength=len(sizes))
+        alike = shared / np.maximum(sizes + len(found) - shared, 1)
+        near = np.flatnonzero((alike >= similarity) & (classes != own))
+        near = near[np.argsort(-alike[near], kind="stable")]
+        closest = near[np.unique(classes[near], return_index=True)[1]]
+        one += [i] * len(closest)
+        other += closest.tolist()
+    return one, other
+
+
+def link_classes(members: DataFrame, texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between documents that share a bucket, are similar and are in different classes so far.
 
-    Sizes and signatures tell. A stray gets the `most` of a list that agree best; `more` says that others were left.
+    One of such a pair is outside the bucket's largest class. These strays meet all members of the
+    bucket, a block at a time, so that the work on a large bucket is shared by many tasks.
     """
-    least = int(np.ceil((similarity - MARGIN) * SLOTS))
-
-    def parts(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        slots = np.frombuffer(b"".join(rows.field("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
-        return rows.field("class").to_numpy(), rows.field("n_shingles").to_numpy(), slots
+    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
+    counted = placed.groupBy("key", "class").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("total")).groupBy("key")
+    largest = counted.agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes"), F.sum("total").alias("total")).where("classes > 1")
+    parts = F.ceil(F.col("total") / MEETING)
+    rows = placed.join(largest.select("key", "largest", "total"), "key").select(
+        "key", "id", F.xxhash64("class").alias("class"), F.pmod(F.xxhash64("id"), parts).alias("part"), parts.alias("parts"), (F.col("class") != F.col("largest.class")).alias("stray")
+    ).checkpoint()
+    asked = texts.join(rows.select("id").distinct(), "id", "left_semi")
+    sets = map_texts(asked, elements, [StructField("elements", ArrayType(LongType()))], keep=["id"])
+    member = F.struct("id", "class", "elements")
+    held = rows.join(sets, "id").groupBy("key", "part").agg(F.collect_list(member).alias("held"))
+    everywhere = rows.where("stray").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    strays = everywhere.join(sets, "id").groupBy("key", "part").agg(F.collect_list(member).alias("strays"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for strays, held in zip(batch.column("strays"), batch.column("held")):
-                classes, sizes, slots = parts(held.values)
-                slots = np.ascontiguousarray(slots.T)
-                one, other, more = [], [], []
-                for i, (own, size, signature) in enumerate(zip(*parts(strays.values))):
-                    agree = (slots == signature[:, None]).sum(axis=0, dtype=np.uint8)
-                    near = np.flatnonzero((agree >= least) & (classes != own) & (np.minimum(sizes, size) >= similarity * np.maximum(sizes, size)))
-                    best = near[np.argsort(-agree[near].astype(np.int64), kind="stable")[:most]]
-                    one.append(np.full(len(best), i))
-                    other.append(best)
-                    more.append(np.full(len(best), len(near) > most))
-                a, b = (rows.values.field("id").take(pa.array(np.concatenate(at))) for rows, at in ((strays, one), (held, other)))
-                if len(a):
-                    yield pa.RecordBatch.from_arrays([a, b, pa.array(np.concatenate(more))], names=["a", "b", "more"])
-
-    bound_batches(blocks_.sparkSession)
-    return blocks_.select("strays", "held").mapInArrow(run, f"a {kind}, b {kind}, more boolean")
-
-
-def open_pairs(members: DataFrame, signatures_: DataFrame, classes: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs (a, b, more) that share a bucket but no class and could be similar, as `agreeing_pairs` finds them.
+                found = links_between_classes(strays.values, held.values, similarity)
+                yield pa.RecordBatch.from_arrays([x.values.field("id").take(pa.array(at, pa.int64())) for x, at in zip((strays, held), found)], names=["a", "b"])
 
-    One of such a pair is outside the bucket's largest class. These strays meet all members of the
-    bucket, a block at a time, so that the work on a large bucket is shared by many tasks.
-    """
-    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
-    counted = placed.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
-    largest = counted.agg(F.max(F.struct("size", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    parts = F.ceil(F.col("n") / MEETING)
-    rows = placed.join(largest.select("key", "largest"), "key").join(signatures_, "id").select(
-        "key",
-        F.pmod(F.xxhash64("id"), parts).alias("part"),
-        parts.alias("parts"),
-        (F.col("class") != F.col("largest.class")).alias("stray"),
-        F.struct("id", F.xxhash64("class").alias("class"), "n_shingles", "slots").alias("member"),
-    ).checkpoint()
-    held = rows.groupBy("key", "part").agg(F.collect_list("member").alias("held"))
-    strays = rows.where("stray").groupBy("key", "part", "parts").agg(F.collect_list("member").alias("strays"))
-    everywhere = strays.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "strays")
-    found = agreeing_pairs(everywhere.join(held, ["key", "part"]), members.schema["id"].dataType.simpleString(), similarity, most)
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
+    kind = members.schema["id"].dataType.simpleString()
+    return strays.join(held, ["key", "part"]).select("strays", "held").mapInArrow(run, f"a {kind}, b {kind}").distinct().checkpoint()
 
 
-def link_buckets(members: DataFrame, signatures_: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def link_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that join all similar documents within buckets; `members` has (key, id, n_shingles, n), n being the bucket's size.
 
-    In the end, two documents of a bucket are in one class, or were compared, or their sizes or
-    signatures rule out that they are similar.
+    In the end, two documents of a bucket are in one class, or were compared and are not similar.
     """
-    spark = members.sparkSession
     known = members.join(members.groupBy("id").agg(F.sum("n").alias("shared")), "id").select("key", "id", "n_shingles", "shared")
     leaders = known.groupBy("key").agg(F.max(F.struct("shared", F.col("id").alias("b"), F.col("n_shingles").alias("size"))).alias("leader"))
     met = known.join(leaders, "key").select("id", "n_shingles", "leader.b", "leader.size").where("id <> b")
     # two multisets can't be more alike than their sizes
     close = met.where(F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size"))
-
-    def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        return compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
-
-    links = linked(close.select(F.col("id").alias("a"), "b").distinct(), texts)
-    most = NEAREST
-    while True:
-        # read back from files, whose size Spark knows: a short list is sent to the texts, which then stay in place
-        listed = run_folder(spark, "near-duplicate-pairs")
-        open_pairs(members, signatures_, components(links), similarity, most).write.parquet(listed)
-        pairs = spark.read.parquet(listed)
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        links = links.union(linked(pairs.select("a", "b"), texts.join(ids, "id", "left_semi")))
-        if pairs.where("more").isEmpty():
-            return links
-        most *= 8
+    pairs = close.select(F.col("id").alias("a"), "b").distinct()
+    links = compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
+    return links.union(link_classes(members, texts, components(links), similarity))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -261,7 +246,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     candidates = run_folder(spark, "near-duplicate-candidates")
     named.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(candidates)
-    links = link_buckets(members, originals.select("id", "slots"), spark.read.parquet(candidates), similarity)
+    links = link_buckets(members, spark.read.parquet(candidates), similarity)
     classes = components(links).withColumnRenamed("node", "copy_of")
     return copies.join(classes, "copy_of", "left").select(F.col("id").alias("doc_id"), "copy_of", F.coalesce("component", "copy_of").alias("class_id"))
 

@@ -103,7 +103,7 @@ def test_every_document_of_a_bucket_finds_its_likes(spark):
     texts = spark.createDataFrame(list(made.items()), "id long, text string")
     signed = near_duplicates.map_texts(texts, near_duplicates.sign, near_duplicates.FIELDS, keep=["id"])
     members = signed.select(F.lit(1).cast("long").alias("key"), "id", "n_shingles", F.lit(len(made)).cast("long").alias("n"))
-    links = near_duplicates.link_buckets(members, signed.select("id", "slots"), texts, 0.8)
+    links = near_duplicates.link_buckets(members, texts, 0.8)
     found = {r.node: r.component for r in components.components(links).collect()}
     assert found == {**dict.fromkeys((1, 2, 3, 40), 1), **dict.fromkeys(range(5, 25), 5)}
 
