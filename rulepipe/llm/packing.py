@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
-from rulepipe.llm.arrays import BYTE_VALUES, Spans, Texts, as_texts, blocks, bound_batches, count_keys, fingerprints, mix
+from rulepipe.llm.arrays import BLOCK_BYTES, BYTE_VALUES, Spans, Texts, as_texts, blocks, bound_batches, count_keys, fingerprints, mix
 from rulepipe.llm.tokens import pieces as text_pieces
 from rulepipe.llm.tokens import token_ids
 from rulepipe.storage import run_folder
@@ -29,6 +29,8 @@ from rulepipe.storage import run_folder
 SEQUENCE_TOKENS = 1024
 END_ID = 0
 SHARD_BYTES = 6 << 20
+#: A shard of very short texts ends here, as each of them is compared with the shard's others.
+SHARD_ROWS = 8192
 #: Shards that one task packs.
 TASK_SHARDS = 4
 #: The corpus's document frequencies are counted in so many bins (as a power of two), by the terms' hashes.
@@ -104,7 +106,7 @@ def lexical_keys(texts: Texts, rarity: np.ndarray) -> np.ndarray:
 
 
 def shards(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """The rows in shards of at most `size` bytes of text, or of one longer text, however they are batched."""
+    """The rows in shards of at most SHARD_ROWS rows and `size` bytes of text, or of one longer text, however they are batched."""
 
     def joined(held: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, Texts]:
         batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
@@ -115,6 +117,7 @@ def shards(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[
         while len(batch):
             ends = filled + np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64))
             stop = int(np.searchsorted(ends, size, side="right")) or int(not held)
+            stop = min(stop, SHARD_ROWS - sum(map(len, held)))
             if stop:
                 held.append(batch.slice(0, stop))
                 filled, batch = int(ends[stop - 1]), batch.slice(stop)
@@ -125,8 +128,30 @@ def shards(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[
         yield joined(held)
 
 
+def encode_shard(texts: Texts, tokenizer: str) -> tuple[np.ndarray, np.ndarray, Spans, np.ndarray, np.ndarray]:
+    """All ids of a shard, where each text's start, its pieces, their terms, and each term's hash.
+
+    Texts are encoded a few at a time, since that takes many times the memory of the text.
+    """
+    parts, start = [], 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(texts.offsets, texts.offsets[start] + BLOCK_BYTES, side="right")) - 1)
+        low, high = texts.offsets[start], texts.offsets[stop]
+        some = Texts(texts.data[low:high], texts.offsets[start : stop + 1] - low, texts.null[start:stop])
+        ids, first, pieces, terms = token_ids(some, tokenizer)
+        _, chosen = np.unique(terms, return_index=True)
+        parts.append((ids, np.diff(first), pieces.starts + low, pieces.ends + low, pieces.counts, term_hashes(some, pieces.starts[chosen], pieces.ends[chosen]), terms))
+        start = stop
+    ids, sizes, starts, ends, counts = (np.concatenate(x) for x in list(zip(*parts))[:5])
+    hashes, known = np.unique(np.concatenate([x[5] for x in parts]), return_inverse=True)
+    before = np.cumsum([0, *(len(x[5]) for x in parts)])
+    terms = np.concatenate([known[at + x[6]] for at, x in zip(before, parts)])
+    pieces = Spans(starts, ends, np.concatenate(([0], np.cumsum(counts))))
+    return ids, np.concatenate(([0], np.cumsum(sizes))), pieces, terms, hashes
+
+
 def deal(documents: DataFrame, text: str, rarity: np.ndarray, shard_bytes: int) -> DataFrame:
-    """The documents in the order of their lexical keys; a key that very many share is split among tasks."""
+    """The documents with equal lexical keys next to each other; a key that very many share is split among tasks."""
     added = [StructField("key", DoubleType()), StructField("row", LongType()), StructField("bytes", LongType())]
     columns = documents.columns
     schema = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(documents.schema)] + added)
@@ -142,7 +167,8 @@ def deal(documents: DataFrame, text: str, rarity: np.ndarray, shard_bytes: int)
     spark = documents.sparkSession
     written = run_folder(spark, "packing")
     documents.mapInArrow(run, schema).write.parquet(written)
-    keyed = spark.read.parquet(written)
+    # long texts have small keys, so the order is that of a hash, which spreads them over the tasks
+    keyed = spark.read.parquet(written).withColumn("key", F.xxhash64("key"))
     tasks = (keyed.agg(F.sum("bytes")).first()[0] or 0) // (TASK_SHARDS * shard_bytes) + 1
     dealt = keyed.repartitionByRange(tasks, "key", "row").sortWithinPartitions("key", "row")
     return dealt.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(columns)))
@@ -207,11 +233,9 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33  # as many sequences as a partition can hold
         for batch, texts in shards(batches, text, shard_bytes):
-            ids, first, pieces, terms = token_ids(texts, tokenizer)
+            ids, first, pieces, terms, hashes = encode_shard(texts, tokenizer)
             lengths = np.diff(first) + 1
-            _, chosen = np.unique(terms, return_index=True)
-            weights = rarity[bins(term_hashes(texts, pieces.starts[chosen], pieces.ends[chosen]))]
-            order = placing_order(lengths, Bm25(pieces, terms, weights), size)
+            order = placing_order(lengths, Bm25(pieces, terms, rarity[bins(hashes)]), size)
             ends = np.cumsum(lengths[order])
             stream = np.full(ends[-1], end_id, np.uint32)
             begins = ends - lengths[order]
