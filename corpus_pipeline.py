@@ -22,8 +22,11 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     learned_from = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
     model = toxicity.train(documents, labels, "toxic", use=learned_from)
-    scored = toxicity.score_toxicity(documents, model, keep=documents.columns)
-    return scored.where(F.col("toxicity") < TOXICITY_CUT).select(*documents.columns)
+    # a column that already has the score's name is set aside meanwhile
+    aside = {c: f"own {c}" for c in documents.columns if c.lower() == "toxicity"}
+    held = documents.withColumnsRenamed(aside)
+    clean = toxicity.score_toxicity(held, model, keep=held.columns).where(F.col("toxicity") < TOXICITY_CUT)
+    return clean.select(*[F.col(aside.get(c, c)).alias(c) for c in documents.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
