@@ -216,7 +216,10 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> Dat
     close = met.where(F.least("n_shingles", "size") >= similarity * F.greatest("n_shingles", "size"))
     pairs = close.select(F.col("id").alias("a"), "b").distinct()
     links = compare(pairs, texts).where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
-    return links.union(link_classes(members, texts, components(links), similarity))
+    classes = components(links)
+    # a class is known by now, so links to its least document do for the next search of components
+    known = classes.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return known.union(link_classes(members, texts, classes, similarity))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
