@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of one job."""
     return f"{shared_root(spark)}/rulepipe/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared root that is removed after the `with` block, where no later step reads it."""
+    path = run_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
