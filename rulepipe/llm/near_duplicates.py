@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from rulepipe.llm.arrays import BYTE_VALUES, Texts, fingerprints, lists, map_texts, mix, windows
 from rulepipe.llm.components import components
-from rulepipe.storage import run_folder, shared_root
+from rulepipe.storage import run_folder, shared_root, working_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -207,7 +207,8 @@ def link_classes(members: DataFrame, texts: DataFrame, classes: DataFrame, simil
 def link_buckets(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that join all similar documents within buckets; `members` has (key, id, n_shingles, n), n being the bucket's size.
 
-    In the end, two documents of a bucket are in one class, or were compared and are not similar.
+    In the end, two documents of a bucket are in one class, or were compared and are not similar. The links
+    are kept in checkpoints, so `texts` are not read again.
     """
     known = members.join(members.groupBy("id").agg(F.sum("n").alias("shared")), "id").select("key", "id", "n_shingles", "shared")
     leaders = known.groupBy("key").agg(F.max(F.struct("shared", F.col("id").alias("b"), F.col("n_shingles").alias("size"))).alias("leader"))
@@ -247,9 +248,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "key").checkpoint()
 
-    candidates = run_folder(spark, "near-duplicate-candidates")
-    named.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(candidates)
-    links = link_buckets(members, spark.read.parquet(candidates), similarity)
+    with working_folder(spark, "near-duplicate-candidates") as candidates:
+        named.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(candidates)
+        links = link_buckets(members, spark.read.parquet(candidates), similarity)
     classes = components(links).withColumnRenamed("node", "copy_of")
     return copies.join(classes, "copy_of", "left").select(F.col("id").alias("doc_id"), "copy_of", F.coalesce("component", "copy_of").alias("class_id"))
 
