@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from rulepipe.llm.arrays import Texts, as_texts, fingerprints, lists, map_texts, windows
+from rulepipe.storage import run_folder
 
 WINDOW_WORDS = 13
 #: Bytes of test texts that are searched in one pass over the documents, and sent to every task.
@@ -115,10 +115,10 @@ class Phrases:
     lengths: np.ndarray
     items_first: np.ndarray
     items: np.ndarray
-    names: list[str]
+    names: list[str | None]
 
     @classmethod
-    def of(cls, names: list[str], texts: list[str | None], size: int = WINDOW_WORDS) -> Phrases | None:
+    def of(cls, names: list[str | None], texts: list[str | None], size: int = WINDOW_WORDS) -> Phrases | None:
         """None if no text has a word."""
         spans, words = as_texts(pa.array(texts, pa.large_string())).words()
         if not len(words):
@@ -132,9 +132,10 @@ class Phrases:
         vocabulary = np.unique(words)
         symbols = np.searchsorted(vocabulary, words) + 2
         at = (starts + lengths)[chosen][:, None] + np.arange(-size, 0)[None, :]
-        named = np.unique(np.array(names, dtype=object).astype(str), return_inverse=True)
-        pairs = np.unique(np.stack((same, named[1][owners])), axis=1)
-        return cls(vocabulary, symbols[np.maximum(at, 0)], lengths[chosen], np.searchsorted(pairs[0], np.arange(len(chosen) + 1)), pairs[1], list(named[0]))
+        listed = list(dict.fromkeys(names))
+        number = {name: i for i, name in enumerate(listed)}
+        pairs = np.unique(np.stack((same, np.array([number[name] for name in names])[owners])), axis=1)
+        return cls(vocabulary, symbols[np.maximum(at, 0)], lengths[chosen], np.searchsorted(pairs[0], np.arange(len(chosen) + 1)), pairs[1], listed)
 
     def find(self, texts: Texts) -> list[pa.Array | np.ndarray]:
         """Number of words, merged spans of hit words and found items of each text."""
@@ -175,11 +176,11 @@ class Phrases:
 
 def phrase_blocks(benchmark: DataFrame, item: str, text: str, size: int, limit: int) -> Iterator[Phrases]:
     """The windows of the test texts, in blocks of at most about `limit` bytes of text."""
-    names: list[str] = []
+    names: list[str | None] = []
     texts: list[str] = []
     filled = 0
     for row in benchmark.select(F.col(item).cast("string"), F.col(text)).where(F.col(text).isNotNull()).toLocalIterator():
-        names.append(str(row[0]))
+        names.append(row[0])
         texts.append(row[1])
         filled += len(row[1].encode())
         if filled >= limit:
@@ -216,27 +217,35 @@ def benchmark_spans(
     test text of fewer than `window` words is one window; one without words, or null, matches nothing.
     A null or empty document has no words. Repeated test texts or documents are treated alike.
 
+    Test texts without an id are told apart from those with one, but not from each other: together they
+    are one null among the items.
+
     The test texts are sent to the tasks `pattern_bytes` at a time. A larger benchmark takes several
-    passes over the documents, whose spans are then united per document; rows equal in every
-    carried column count as one document then.
+    passes. Each of them adds to the rows that the one before it wrote, so no rows are ever matched up.
     """
     keep = [doc_id] if keep is None else keep
-    passes = []
-    for phrases in phrase_blocks(benchmark, item_id, item_text, window, pattern_bytes):
-        passes.append(map_texts(documents, phrases.find, FIELDS, text, keep, SHARD_BYTES))
-    if not passes:
-        nothing = [F.lit(None).cast(f.dataType) for f in FIELDS[1:]]
+    blocks = phrase_blocks(benchmark, item_id, item_text, window, pattern_bytes)
+    phrases, following = next(blocks, None), next(blocks, None)
+    none_yet = [F.array().cast(f.dataType) for f in FIELDS[1:]]
+    if phrases is None:
         counted = map_texts(documents, lambda texts: [texts.words()[0].counts], FIELDS[:1], text, keep, SHARD_BYTES)
-        return counted.select("*", *(F.coalesce(x, F.array().cast(f.dataType)).alias(f.name) for x, f in zip(nothing, FIELDS[1:])))
-    if len(passes) == 1:
-        return passes[0]
-    carried = [c for c in passes[0].columns if c not in {f.name for f in FIELDS}]
-    united = reduce(DataFrame.unionByName, passes).groupBy(*carried)
-    return united.agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    ).withColumn("spans", F.expr(merge_spans("spans")))
+        carried = [c for c in counted.columns if c.lower() not in ("spans", "items")]
+        return counted.select(*carried, *(x.alias(f.name) for x, f in zip(none_yet, FIELDS[1:])))
+    if following is None:
+        return map_texts(documents, phrases.find, FIELDS, text, keep, SHARD_BYTES)
+
+    carried = {f"c{i}": c for i, c in enumerate(keep) if c.lower() not in {f.name for f in FIELDS}}
+    before = ["spans_before", "items_before"]
+    rows = documents.select(*(F.col(c).alias(i) for i, c in carried.items()), F.col(text).alias("text"), *(x.alias(n) for x, n in zip(none_yet, before)))
+    spans, items = F.expr(merge_spans("concat(spans_before, spans)")), F.array_union("items_before", "items")
+    while True:
+        found = map_texts(rows, phrases.find, FIELDS, "text", rows.columns, SHARD_BYTES)
+        if following is None:
+            return found.select(*(F.col(i).alias(c) for i, c in carried.items()), "n_words", spans.alias("spans"), items.alias("items"))
+        written = run_folder(documents.sparkSession, "benchmark-passes")
+        found.select(*carried, "text", spans.alias("spans_before"), items.alias("items_before")).write.parquet(written)
+        rows = documents.sparkSession.read.parquet(written)
+        phrases, following = following, next(blocks, None)
 
 
 def contamination(found: DataFrame, least_share: float = 0.05) -> DataFrame:

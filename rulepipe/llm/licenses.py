@@ -10,7 +10,7 @@ enough of them left from its first shared word on (position). Only blocks that p
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
 
-from rulepipe.llm.arrays import Texts, as_texts, count_keys, lists, map_texts
+from rulepipe.llm.arrays import Spans, Texts, as_texts, count_keys, lists, map_texts
 
-#: Every template fits into one block: blocks are 2 * STRIDE words long and start every STRIDE words.
+#: Blocks are twice as long as their stride, at which they start, so a template of up to a stride's words
+#: lies in one block. Longer templates have longer strides, in steps of two.
 STRIDE = 32
 CONTAINMENT = 0.8
 #: Phrases that count wherever their words stand one after the other.
@@ -58,6 +59,7 @@ class Templates:
     labels: list[str]
     sets: list[np.ndarray]
     phrases: list[np.ndarray | None]
+    strides: list[int]
     containment: float
 
     @classmethod
@@ -65,60 +67,65 @@ class Templates:
         rank = np.empty(len(vocabulary), np.int64)
         rank[np.lexsort((vocabulary, counts))] = np.arange(len(vocabulary))
         words = [_fingerprints(text) for text in [*phrases.values(), *(notice for _, notice in notices)]]
-        if any(not 0 < len(x) <= STRIDE for x in words):
-            raise ValueError(f"a template has 1 to {STRIDE} words")
+        if not all(map(len, words)):
+            raise ValueError("a template has no words")
         sets = [np.unique(rank[np.searchsorted(vocabulary, x)]) for x in words]
         exact = [*words[: len(phrases)], *([None] * len(notices))]
-        return cls(vocabulary, rank, [*phrases, *(label for label, _ in notices)], sets, exact, containment)
+        strides = [max(STRIDE, 1 << (len(x) - 1).bit_length()) for x in words]
+        return cls(vocabulary, rank, [*phrases, *(label for label, _ in notices)], sets, exact, strides, containment)
 
     def matches(self, texts: Texts) -> list[pa.Array | np.ndarray]:
         """FIELDS of each text."""
         spans, words = texts.words()
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         ranks = np.where(self.vocabulary[at] == words, self.rank[at], -1)
-        n_blocks = np.maximum(-(-spans.counts // STRIDE), 1)
-        first_block = np.cumsum(n_blocks) - n_blocks
         least = [len(x) if p is not None else math.ceil(self.containment * len(x) - 1e-9) for x, p in zip(self.sets, self.phrases)]
         prefixes = [x[: len(x) - n + 1] for x, n in zip(self.sets, least)]
+        places: list[tuple[int, int, int]] = []
+        labels: set[tuple[int, str]] = set()
+        score = np.zeros(len(texts))
+        for stride in sorted(set(self.strides)):
+            own = [i for i, x in enumerate(self.strides) if x == stride]
+            for text, start, end in self._candidates(spans, ranks, stride, [prefixes[i] for i in own]):
+                held = np.unique(ranks[start:end])
+                held = held[held >= 0]
+                for i in own:
+                    wanted, phrase, enough = self.sets[i], self.phrases[i], least[i]
+                    if len(held) < enough:
+                        continue
+                    shared = np.flatnonzero(np.isin(prefixes[i], held, assume_unique=True))
+                    if not len(shared):
+                        continue
+                    left = len(held) - int(np.searchsorted(held, prefixes[i][shared[0]]))
+                    if min(left, len(wanted) - int(shared[0])) < enough:
+                        continue
+                    overlap = int(np.isin(wanted, held, assume_unique=True).sum())
+                    if overlap < enough:
+                        continue
+                    if phrase is None:
+                        labels.add((text, self.labels[i]))
+                        score[text] = max(score[text], overlap / len(wanted))
+                    elif end - start >= len(phrase):
+                        runs = np.lib.stride_tricks.sliding_window_view(words[start:end], len(phrase))
+                        for at_word in np.flatnonzero((runs == phrase).all(axis=1)).tolist():
+                            places.append((text, start + at_word - int(spans.first[text]), i))
+                            score[text] = 1.0
+        return [spans.counts, *self._columns(places, labels, len(texts)), score]
 
+    def _candidates(self, spans: Spans, ranks: np.ndarray, stride: int, prefixes: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """Text, first word and end of each block that holds a word of a prefix."""
+        n_blocks = np.maximum(-(-spans.counts // stride), 1)
+        first_block = np.cumsum(n_blocks) - n_blocks
         opening = np.zeros(len(self.vocabulary) + 1, bool)
         opening[np.concatenate(prefixes)] = True
         rare = np.flatnonzero(opening[ranks])
         owner = spans.owners[rare]
-        block = first_block[owner] + (rare - spans.first[owner]) // STRIDE
+        block = first_block[owner] + (rare - spans.first[owner]) // stride
         # a word lies in the block that starts in its stride and in the one before
-        candidates = np.unique(np.concatenate((block, block[block > first_block[owner]] - 1)))
-
-        places: list[tuple[int, int, int]] = []
-        labels: set[tuple[int, str]] = set()
-        score = np.zeros(len(texts))
-        for number in candidates.tolist():
+        for number in np.unique(np.concatenate((block, block[block > first_block[owner]] - 1))).tolist():
             text = int(np.searchsorted(first_block, number, side="right")) - 1
-            start = int(spans.first[text]) + (number - int(first_block[text])) * STRIDE
-            end = min(start + 2 * STRIDE, int(spans.first[text + 1]))
-            held = np.unique(ranks[start:end])
-            held = held[held >= 0]
-            for label, wanted, phrase, enough, prefix in zip(self.labels, self.sets, self.phrases, least, prefixes):
-                if len(held) < enough:
-                    continue
-                shared = np.flatnonzero(np.isin(prefix, held, assume_unique=True))
-                if not len(shared):
-                    continue
-                left = len(held) - int(np.searchsorted(held, prefix[shared[0]]))
-                if min(left, len(wanted) - int(shared[0])) < enough:
-                    continue
-                overlap = int(np.isin(wanted, held, assume_unique=True).sum())
-                if overlap < enough:
-                    continue
-                if phrase is None:
-                    labels.add((text, label))
-                    score[text] = max(score[text], overlap / len(wanted))
-                elif end - start >= len(phrase):
-                    runs = np.lib.stride_tricks.sliding_window_view(words[start:end], len(phrase))
-                    for i in np.flatnonzero((runs == phrase).all(axis=1)).tolist():
-                        places.append((text, start + i - int(spans.first[text]), self.labels.index(label)))
-                        score[text] = 1.0
-        return [spans.counts, *self._columns(places, labels, len(texts)), score]
+            start = int(spans.first[text]) + (number - int(first_block[text])) * stride
+            yield text, start, min(start + 2 * stride, int(spans.first[text + 1]))
 
     def _columns(self, places: list[tuple[int, int, int]], labels: set[tuple[int, str]], size: int) -> list[pa.Array]:
         places = sorted(set(places))  # overlapping blocks find a place twice

@@ -84,19 +84,28 @@ def character_model(documents: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
+def _letters(word: tuple | None) -> str:
+    letters = []
+    while word:
+        word, letter = word
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 def restore(disguised: str, model: np.ndarray, several: bool = False) -> str:
     """The most likely letters behind a string, by a Viterbi search over the two letters written last.
 
-    With `several`, a gap may also stand for the end of a word.
+    With `several`, a gap may also stand for the end of a word. A word being written is its last letter
+    and the word before it, so that a string of any length costs the same per character.
     """
-    states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for character in disguised.lower():
         options = DISGUISES.get(character, "" if character in SEPARATORS or not character.isalpha() else character)
         plain = character.isalpha()
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (two, one), (score, word) in states.items():
             ways = [(score + (0.0 if plain else AS_LETTER), letter) for letter in options]
-            if plain and word.endswith(character):
+            if plain and word and word[1] == character:
                 ways.append((score + AS_REPEAT, ""))
             elif not plain:
                 ways.append((score + (AS_NOTHING if options else 0.0), ""))
@@ -108,9 +117,9 @@ def restore(disguised: str, model: np.ndarray, several: bool = False) -> str:
                     code = 0 if letter == " " else ord(letter) - 0x60 if "a" <= letter <= "z" else ALPHABET - 1
                     total, state = total + float(model[two, one, code]), (one if code else 0, code)
                 if state not in following or total > following[state][0]:
-                    following[state] = (total, word + letter)
+                    following[state] = (total, (word, letter) if letter else word)
         states = following
-    return max((score + float(model[two, one, 0]), word) for (two, one), (score, word) in states.items())[1]
+    return max((score + float(model[two, one, 0]), _letters(word)) for (two, one), (score, word) in states.items())[1]
 
 
 def suspicious(texts: Texts) -> tuple[list[str], np.ndarray, np.ndarray]:
