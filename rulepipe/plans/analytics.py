@@ -651,3 +651,21 @@ def expected_loss_bridge(exposures: DataFrame, fx_rates: DataFrame) -> DataFrame
     }
     model = F.when(new.isNotNull(), new["model"]).otherwise(old["model"])
     return both.groupBy(model.alias("model")).agg(*[F.coalesce(F.sum(x), F.lit(0.0)).alias(name) for name, x in parts.items()])
+
+
+def facility_limit_use(exposures: DataFrame, limits: DataFrame) -> DataFrame:
+    """How much of its limit each facility of the latest business date has drawn, and whether that is too much.
+
+    `limits` holds one row per facility_id with its limit_amount. Amounts are compared as they stand. A
+    facility without a limit is reported as such, before one whose drawn amount is unknown.
+    """
+    latest = exposures.agg(F.max("as_of_date")).first()[0]
+    drawn = exposures.where(F.col("as_of_date") == F.lit(latest)).select("facility_id", F.col("exposure_amount").alias("drawn")).dropDuplicates(["facility_id"])
+    status = (
+        F.when(F.col("limit_amount").isNull(), "no limit")
+        .when(F.col("drawn").isNull(), "unknown")
+        .when(F.col("drawn") > F.col("limit_amount"), "breach")
+        .otherwise("ok")
+    )
+    used = F.try_divide(F.col("drawn").cast("double"), F.col("limit_amount").cast("double"))
+    return drawn.join(limits.select("facility_id", "limit_amount"), "facility_id", "left").select("facility_id", "drawn", "limit_amount", used.alias("used"), status.alias("status"))
