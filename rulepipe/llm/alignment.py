@@ -42,6 +42,8 @@ CHUNK_BYTES = 1 << 16
 TOGETHER_BYTES = 2 << 20
 #: Fragments that one task composes at a time.
 COMPOSED = 8
+#: How many blocks, and how many chunks, of a working copy are read at a time.
+BLOCKS_READ, CHUNKS_READ = 2, 64
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 Tokens = tuple[list[int], list[int]]
@@ -337,13 +339,21 @@ def chunk_fragment(text: str, after: int, until: int, files: tuple[str, str]) ->
     return Fragment(opened, len(ends) > 0, [x for x in groups.texts if x], *figures, links, rest, bool(valid[0]))
 
 
+def _write(rows: DataFrame, path: str, together: int, mode: str = "errorifexists") -> None:
+    """Write a working copy of long rows, `together` to a row group.
+
+    Spark decodes up to 4096 rows of a row group at once, which for long rows takes more memory the more a task has of them.
+    """
+    rows.write.mode(mode).option("parquet.block.row.count.limit", together).parquet(path)
+
+
 def align_long(documents: DataFrame, files: tuple[str, str], size: int) -> DataFrame:
     """Blocks of one document each, as `_documents` describes them, from (id, text) of texts over `size` bytes."""
     spark, id_type = documents.sparkSession, documents.schema["id"].dataType
     bound_batches(spark)
     written = run_folder(spark, "alignment-chunks")
     schema = StructType().add("document", "string").add("id", id_type).add("chunk", "long").add("text", "string").add("after", "long").add("until", "long")
-    documents.mapInArrow(lambda batches: _chunks(batches, size), schema).write.parquet(written)
+    _write(documents.mapInArrow(lambda batches: _chunks(batches, size), schema), written, CHUNKS_READ)
     chunks = spark.read.schema(schema).parquet(written)
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -411,8 +421,8 @@ def align_tokens(
             yield _align_block(batch.column("id"), texts, files)
 
     written = run_folder(spark, "alignment")
-    named.where(~is_long).mapInArrow(align, schema).write.parquet(written)
-    align_long(named.where(is_long), files, chunk_bytes).write.mode("append").parquet(written)
+    _write(named.where(~is_long).mapInArrow(align, schema), written, BLOCKS_READ)
+    _write(align_long(named.where(is_long), files, chunk_bytes), written, BLOCKS_READ, "append")
     aligned = spark.read.schema(schema).parquet(written)
 
     counts = run_folder(spark, "alignment-pairs")

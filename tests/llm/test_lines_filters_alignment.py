@@ -175,6 +175,19 @@ def test_alignment_matches_brute_force_at_every_chunk_size(spark):
     assert alignment.align_tokens(documents.limit(0), *files).count() == 0
 
 
+@needs_tokenizers
+def test_alignment_reads_a_few_blocks_at_a_time_however_many_a_task_has(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alignment, "TOGETHER_BYTES", 1)  # every text is a block
+    monkeypatch.setattr(alignment, "run_folder", lambda _, purpose: f"{scratch}/{purpose}")
+    documents = spark.range(150).selectExpr("id AS doc_id", "repeat(concat('made up ', id, ' '), IF(id < 9, 90, 1)) AS text").coalesce(1)
+    files = [os.path.join(TOKENIZERS, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    assert alignment.align_tokens(documents, *files, chunk_bytes=100).count() == 150
+    for purpose, most in (("alignment", alignment.BLOCKS_READ), ("alignment-chunks", alignment.CHUNKS_READ)):
+        written = [pq.ParquetFile(f"{scratch}/{purpose}/{x}").metadata for x in os.listdir(f"{scratch}/{purpose}") if x.endswith(".parquet")]
+        assert sum(x.num_rows for x in written) > most
+        assert max(x.row_group(i).num_rows for x in written for i in range(x.num_row_groups)) <= most
+
+
 @needs_tokenizers
 @settings(max_examples=60, deadline=None)
 @given(st.text(st.sampled_from("ab e\n漢é.0'"), min_size=1, max_size=80), st.data())
