@@ -43,10 +43,16 @@ def start_ingest(
 
 
 def ingest_available(
-    spark: SparkSession, landing: str, target: str, checkpoint: str, schema: T.StructType | str, file_format: str = "parquet"
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    checkpoint: str,
+    schema: T.StructType | str,
+    file_format: str = "parquet",
+    max_files_per_trigger: int = 1,
 ) -> None:
     """Append every file that has landed and is not yet in the target, then return."""
-    q = start_ingest(spark, landing, target, checkpoint, schema, file_format)
+    q = start_ingest(spark, landing, target, checkpoint, schema, file_format, max_files_per_trigger)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
