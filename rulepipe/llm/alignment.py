@@ -39,7 +39,7 @@ from rulepipe.storage import run_folder
 #: Longer texts are dealt to several tasks.
 CHUNK_BYTES = 1 << 16
 #: Text of short documents whose pairs are looked up together.
-TOGETHER_BYTES = 2 << 20
+TOGETHER_BYTES = 1 << 20
 #: Fragments that one task composes at a time.
 COMPOSED = 8
 #: How many blocks, and how many chunks, of a working copy are read at a time.
