Rating migration: keep stressed rows out of shuffles

Symptom: stressed_rating_migration shuffled far more than it read: 182 MB over a 0.10 GB input.
Evidence: one stage turned 228 thousand rows into 5.7 million, one per multiplier, and shuffled them to count distinct facilities (163 MB).
Fix: put each facility's rows in order of default probability first, so that the first row to reach a grade counts; send the multipliers, once counted as small, to every task; look grades up with compiled conditions.
Effect: at 1 GB of input CPU 656 -> 270 s, shuffle 2.08 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 642 -> 134 MB; at 6 GB of input CPU 4104 -> 668 s, shuffle 7.20 -> 1.19 GB, spill 6.12 -> 0.00 GB, read 0.94 -> 0.89 GB, longest task 223 -> 24 s, peak JVM execution memory of a task 2718 -> 268 MB; with hot keys, at 1 GB of input CPU 546 -> 297 s, shuffle 2.08 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 642 -> 134 MB.

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulepipe.functions.risk import DEFAULT_LGD, clean_code, exposure_at_default, is_active, valid_pd
 from rulepipe.operators.ranges import range_join
+from rulepipe.operators.sizing import checked_broadcast
 from rulepipe.operators.snapshots import distinct_rows
 from rulepipe.plans.analytics import asof_rates, model_latest
 
@@ -93,6 +94,10 @@ def stressed_rating_migration(exposures: DataFrame, bands: DataFrame, factors: D
     A default probability outside the band of the facility's grade is replaced by the band's middle, then
     multiplied as the scenario says for the sector. Scenarios share most of their multipliers, so each
     row is stressed once per distinct multiplier of its sector, and summed up before the scenarios are joined.
+
+    A facility with several rows counts once per grade it reaches. A higher probability never reaches a better
+    grade, so in order of probability the rows that reach one grade follow each other, and the first of them
+    counts. That order is made before the rows are multiplied, which keeps the multiplied rows out of shuffles.
     """
     scale = bands.select("grade", "pd_lower", "pd_upper")
     rows = active_rows(exposures, fx_rates, "sector_code", "rating", "pd")
@@ -104,21 +109,29 @@ def stressed_rating_migration(exposures: DataFrame, bands: DataFrame, factors: D
     scenarios = current.select("scenario_set_id", "scenario_id", "horizon_year").distinct()
     multipliers = current.where("variable = 'pd_multiplier'").groupBy("scenario_set_id", "scenario_id", "horizon_year", F.col("sector_code").alias("sector")).agg(F.max("value").alias("multiplier"))
     multipliers = multipliers.where("multiplier IS NOT NULL")
-    sectors = graded.select(clean_code("sector_code").alias("sector")).distinct()
-    # every scenario for every sector that occurs: the list of scenarios is short enough for one row
+    # the null sector stands for all sectors without multipliers
+    sectors = multipliers.select("sector").union(scenarios.select(F.lit(None).cast("string"))).distinct()
+    # every scenario for every sector: the list of scenarios is short enough for one row
     listed = F.collect_list(F.struct(*scenarios.columns)).alias("s")
     each = sectors.withColumn("one", F.lit(1)).join(scenarios.groupBy(F.lit(1).alias("one")).agg(listed), "one").select("sector", F.inline("s"))
     same = [F.col("e.sector") == F.col("m.sector"), *[F.col(f"e.{c}") == F.col(f"m.{c}") for c in scenarios.columns]]
-    planned = each.alias("e").join(multipliers.alias("m"), same, "left").select("e.*", F.coalesce("multiplier", F.lit(1.0)).alias("multiplier"))
-
-    ladder = F.array_sort(F.array(*[F.struct(F.lit(b["pd_upper"]).alias("upper"), F.lit(b["grade"]).alias("grade")) for b in scale.collect()]))
-    distinct = planned.groupBy(F.col("sector").alias("__sector")).agg(F.collect_set("multiplier").alias("multipliers"))
-    by_sector = graded.withColumn("base", base).withColumn("sector", clean_code("sector_code"))
-    stressed = by_sector.join(distinct, F.col("sector").eqNullSafe(F.col("__sector"))).withColumn("multiplier", F.explode("multipliers"))
-    stressed = stressed.withColumn("stressed", F.when(F.col("base").isNotNull(), F.least(F.lit(1.0), F.col("base") * F.col("multiplier"))))
-    to_grade = F.when(F.col("stressed").isNotNull(), F.get(F.filter(ladder, lambda band: band["upper"] >= F.col("stressed")), F.lit(0))["grade"])
-    summed = stressed.groupBy("model", "sector", "multiplier", F.col("grade").alias("from_grade"), to_grade.alias("to_grade")).agg(
-        F.countDistinct("facility_id").alias("facilities"), F.sum("ead_usd").alias("ead_usd")
+    planned = each.alias("e").join(multipliers.alias("m"), same, "left").select("e.*", F.coalesce("multiplier", F.lit(1.0)).alias("multiplier")).checkpoint()
+
+    ladder = scale.orderBy("pd_upper", "grade").collect()
+
+    def reached(probability: str) -> Column:
+        stressed = F.when(F.col(probability).isNotNull(), F.least(F.lit(1.0), F.col(probability) * F.col("multiplier")))
+        return F.coalesce(*[F.when(F.lit(band["pd_upper"]) >= stressed, band["grade"]) for band in ladder], F.lit(None).cast("string"))
+
+    by_sector = graded.select("model", clean_code("sector_code").alias("__sector"), "grade", "facility_id", base.alias("base"), "ead_usd")
+    # rows without a probability reach no grade, as those beyond the last band do, and come next to them
+    in_order = Window.partitionBy("model", "__sector", "grade", "facility_id").orderBy(F.col("base").asc_nulls_last())
+    ordered = by_sector.withColumns({"place": F.row_number().over(in_order), "previous": F.lag("base").over(in_order)})
+    distinct = checked_broadcast(planned.select("sector", "multiplier").distinct())
+    stressed = ordered.join(distinct, F.col("__sector") == F.col("sector"), "left").withColumn("multiplier", F.coalesce("multiplier", F.lit(1.0)))
+    first = (F.col("place") == 1) | ~reached("previous").eqNullSafe(reached("base"))
+    summed = stressed.groupBy("model", "sector", "multiplier", F.col("grade").alias("from_grade"), reached("base").alias("to_grade")).agg(
+        F.count(F.when(first, F.col("facility_id"))).alias("facilities"), F.sum("ead_usd").alias("ead_usd")
     )
     match = summed["sector"].eqNullSafe(planned["sector"]) & (summed["multiplier"] == planned["multiplier"])
     return summed.join(planned, match).groupBy(*scenarios.columns, "model", "from_grade", "to_grade").agg(

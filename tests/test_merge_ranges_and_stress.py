@@ -3,6 +3,8 @@
 import datetime as dt
 import itertools
 import os
+import re
+from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +15,7 @@ from rulepipe.operators.compaction import compaction_report, run_requests
 from rulepipe.operators.ranges import range_join
 from rulepipe.plans.ingest import read_records
 from rulepipe.plans.jobs import refresh_models
-from rulepipe.plans.stress import reverse_stress_multiplier
+from rulepipe.plans.stress import reverse_stress_multiplier, stressed_rating_migration
 from rulepipe.sinks.merge import merge_by_key, read_merged
 from rulepipe.sources.jdbc import JdbcConnection
 
@@ -141,6 +143,42 @@ def test_reverse_stress_reaches_the_share(spark, share):
     assert found["MM"].multiplier is None if share > 0.45 else np.isclose(found["MM"].multiplier, max(1, share / 0.45 / 0.25))
 
 
+def test_rating_migration_counts_a_facility_once_per_grade_it_reaches(spark):
+    draw = np.random.default_rng(3)
+    bands = [("A", 0.0, 0.01), ("B", 0.01, 0.1), ("C", 0.1, 0.6)]
+    factors = [(1, s, 2030, sector, "pd_multiplier", m, None) for s, sector, m in (("up", "S", 3.0), ("far", "S", 40.0), ("down", "S", 0.2), ("up", "T", 3.0), ("far", "T", None))]
+    factors += [(1, "up", 2030, "S", "pd_multiplier", 2.0, None), (1, "old", 2030, "S", "pd_multiplier", 9.0, dt.date(2025, 1, 1)), (1, "plain", 2030, "S", "carbon_price", 5.0, None)]
+    rows = []
+    for i in [*range(60), None] * 4:
+        sector = ["S", " t", "other", None][(i or 0) % 4]
+        pd, rating = draw.choice([None, 0.0, 0.004, 0.03, 0.2, 0.5, 0.9, 1.0, 7.0]), draw.choice(["A", "b ", "C", "none", None], p=[0.1, 0.1, 0.1, 0.35, 0.35])
+        rows += [(i, ["AV", "og"][(i or 0) % 2], "1", dt.date(2025, 1, 31), sector, "USD", Decimal(int(draw.integers(1, 900))), None, pd, rating, "Y")] * int(draw.integers(1, 3))
+
+    def grade(p):
+        return next((g for g, _, upper in bands if p is not None and upper >= p), None)
+
+    ids, amounts = defaultdict(set), defaultdict(float)
+    for i, model, _, _, sector, _, amount, _, pd, rating, _ in set(rows):
+        own = next((b for b in bands if b[0] == (rating or "").strip().upper()), None)
+        base = (pd if pd is not None and own[1] < pd <= own[2] else (own[1] + own[2]) / 2) if own else pd if pd is not None and pd <= 1 else None
+        for scenario in ("up", "far", "down", "plain"):
+            m = max((f[5] for f in factors if f[1] == scenario and f[3] == (sector or "").strip().upper() and f[4] == "pd_multiplier" and f[5] and not f[6]), default=1.0)
+            key = (1, scenario, 2030, model.upper(), own and own[0], grade(None if base is None else min(1.0, base * m)))
+            ids[key] |= {(sector, i)} if i is not None else set()
+            amounts[key] += float(amount)
+
+    found = stressed_rating_migration(
+        spark.createDataFrame(rows, "facility_id long, stress_test_model string, version_key string, as_of_date date, sector_code string, currency string, exposure_amount decimal(19,4), undrawn_amount decimal(19,4), pd double, rating string, is_active string"),
+        spark.createDataFrame(bands, "grade string, pd_lower double, pd_upper double"),
+        spark.createDataFrame(factors, "scenario_set_id int, scenario_id string, horizon_year int, sector_code string, variable string, value double, valid_to date"),
+        spark.createDataFrame([("USD", dt.date(2025, 1, 30), 1.0)], "currency string, rate_date date, usd_rate double"),
+    )
+    assert {tuple(r)[:6]: (r.facilities, round(r.ead_usd)) for r in found.collect()} == {k: (len(ids[k]), round(a)) for k, a in amounts.items()}
+    # rows per facility and multiplier are many times the input, so they may not be shuffled
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and not any("facility_id" in keys and "multiplier" in keys for keys in shuffles)
+
+
 def test_records_keep_their_line_ends_however_files_are_split(spark, scratch):
     records = ['1,plain', '2,"two\nlines"', '3,"a ""quoted"" word, and\r\n\n""more"""', "4,x", '5,"' + "long\n" * 200 + '"', "6,after", '7,"\n"']
     os.makedirs(f"{scratch}/raw")
