Document language: find and rank n-grams in fewer passes

Symptom: op6_document_language used 453 CPU seconds per GB, nearly all of them in Python (428).
Evidence: a profile showed the time in building large arrays of n-grams, sorting them again by text, and ordering every n-gram of a text although 400 are compared.
Fix: n-grams come out text by text, as 16-bit numbers, so they are not sorted again; only those frequent enough to be among the 400 are put in order.
Effect: at 0.6 GB of input CPU 433 -> 402 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3655 -> 2543 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 62 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 220 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -31,33 +31,39 @@ FIELDS = [StructField("language", StringType()), StructField("score", DoubleType
 
 
 def ngrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and 16-bit number of every n-gram; those of blanks alone are left out."""
+    """Text number and 16-bit number of every n-gram, text by text; those of blanks alone are left out."""
     plain = PLAIN[texts.data]
     blank = plain == 32
-    owners = np.repeat(np.arange(len(texts)), texts.lengths)
-    ends = np.repeat(texts.offsets[1:], texts.lengths)
-    at = np.arange(len(plain))
+    room = np.repeat(texts.offsets[1:], texts.lengths) - np.arange(len(plain))
     # a run of blanks counts as its first one
-    single = ~blank | np.concatenate(([True], ~blank[:-1])) if len(blank) else blank
+    single = ~blank
+    single[:1] = True
+    single[1:] |= ~blank[:-1]
     values = BYTE_VALUES[plain]
     key = np.zeros(len(plain), np.uint64)
-    found_owners, found = [], []
+    # a row per order and a column per byte, so that columns taken in turn give the n-grams text by text
+    found = np.zeros((max(ORDERS), len(plain)), np.uint16)
+    use = np.zeros(found.shape, bool)
     for order in range(1, max(ORDERS) + 1):
         shifted = values[order - 1 :]
-        key = key[: len(shifted)] * np.uint64(0x100000001B3) + shifted
+        size = len(shifted)
+        key = key[:size] * np.uint64(0x100000001B3) + shifted
         if order in ORDERS:
-            use = single[: len(shifted)] & (at[: len(shifted)] + order <= ends[: len(shifted)])
-            use &= ~blank[: len(shifted)] if order == 1 else ~(blank[: len(shifted)] & blank[1 : len(shifted) + 1])
-            found_owners.append(owners[: len(shifted)][use])
-            found.append(((key[use] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64))
-    return np.concatenate(found_owners), np.concatenate(found)
+            blanks = blank if order == 1 else blank[:size] & blank[1 : size + 1]
+            use[order - 1, :size] = single[:size] & (room[:size] >= order) & ~blanks
+            found[order - 1, :size] = (key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    counts = texts.per_text(use.sum(axis=0, dtype=np.uint8))
+    return np.repeat(np.arange(len(texts)), counts), found.T[use.T]
 
 
 def top(keys: np.ndarray, size: int) -> np.ndarray:
     """The most frequent of some 16-bit keys, most frequent first; ties in order of the key."""
-    ordered = np.sort(keys.astype(np.uint16), kind="stable")
+    ordered = np.sort(keys, kind="stable")
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    counts = np.diff(np.concatenate((starts, [len(ordered)])))
+    counts = np.diff(starts, append=len(ordered))
+    if len(counts) > size:  # only keys as frequent as the last one taken need to be put in order
+        frequent = counts >= np.partition(counts, -size)[-size]
+        starts, counts = starts[frequent], counts[frequent]
     return ordered[starts[np.argsort(-counts, kind="stable")[:size]]]
 
 
@@ -72,8 +78,7 @@ class Profiles:
     def identify(self, texts: Texts) -> list[pa.Array]:
         """FIELDS of each text."""
         owners, keys = ngrams(texts)
-        order = np.argsort(owners.astype(np.int32), kind="stable")
-        keys, first = keys[order], np.concatenate(([0], np.cumsum(np.bincount(owners, minlength=len(texts)))))
+        first = np.searchsorted(owners, np.arange(len(texts) + 1))
         has_letter = texts.per_text(LETTER_BYTES[texts.data]) > 0
         ascii_letter = texts.per_text(LETTER_BYTES[texts.data] & (texts.data < 128)) > 0
         names, scores = [], []

@@ -5,11 +5,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rulepipe.llm import components, decontaminate, language, licenses, near_duplicates, packing, quality_model, quality_rules, repeated_text, token_counts, toxicity
+from rulepipe.llm.arrays import as_texts
 from rulepipe.storage import run_folder
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -178,6 +180,22 @@ def test_licenses(spark, documents, no_documents):
     assert licenses.license_matches(no_documents).count() == 0
 
 
+def test_ngrams_come_text_by_text_and_rank_by_frequency():
+    given = ["To be, or  not to be", None, "é", "", "a1b", "...", "the the the  theme"]
+    owners, keys = language.ngrams(as_texts(pa.array(given)))
+    assert (np.diff(owners) >= 0).all()
+    for i, text in enumerate(given):
+        plain = "".join(chr(c) if c > 127 or chr(c).isalpha() else " " for c in (text or "").lower().encode())
+        starts = [at for at in range(len(plain)) if plain[max(at - 1, 0) : at + 1] != "  "]
+        expected = [plain[at : at + n] for n in (1, 2, 3, 4) for at in starts if at + n <= len(plain) and plain[at : at + min(n, 2)].strip()]
+        own = keys[owners == i]
+        assert sorted(collections.Counter(own.tolist()).values()) == sorted(collections.Counter(expected).values())
+        if len(own):
+            ranked = sorted(collections.Counter(own.tolist()).items(), key=lambda x: (-x[1], x[0]))
+            for size in (1, 5, 400):
+                assert language.top(own, size).tolist() == [key for key, _ in ranked[:size]]
+
+
 def test_language_on_held_out_documents(spark, data_root, documents, no_documents):
     rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
